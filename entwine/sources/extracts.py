@@ -112,6 +112,11 @@ COMPUTED_COLUMNS: dict[str, tuple[str, ...]] = {
 EXTRACTS: tuple[str, ...] = tuple(EXTRACT_DDL)
 
 
+def extract_columns(name: str) -> list[str]:
+    """Column names of an extract in declared order (no session needed)."""
+    return [part.split(" ", 1)[0].strip("`") for part in EXTRACT_DDL[name].split(", ")]
+
+
 def extract_schema(name: str) -> StructType:
     return StructType.fromDDL(EXTRACT_DDL[name])
 
