@@ -18,8 +18,7 @@ from entwine.functions.hierarchy import decode_hierarchy
 from entwine.operators import constraints as C
 from entwine.plans.checks import DEFAULT_NOW, all_rules
 from entwine.session import run_dir
-from entwine.sources import delimited
-from entwine.sources.extracts import COMPUTED_COLUMNS, EXTRACTS, extract_schema, read_extract
+from entwine.sources.extracts import COMPUTED_COLUMNS, EXTRACTS, read_extract
 from entwine.sources.tables import read_written, staged_name, write_table
 
 DEFAULT_SYSTEM = "src"
@@ -118,20 +117,3 @@ def stage_table_names(spark: SparkSession, source_dir: str, system: str = DEFAUL
         write_table(read_extract(spark, source_dir, t), root, STAGING_NAMESPACE, name)
         rows.append((t, name, read_written(spark, root, STAGING_NAMESPACE, name).count()))
     return spark.createDataFrame(rows, "source_table string, staged_table string, rows bigint")
-
-
-def load_delimited_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Order headers written as tab-delimited text and read back by position with declared types."""
-    header = read_extract(spark, source_dir, "sales_order_header")
-    path = run_dir(spark, "delimited") + "/sales_order_header"
-    delimited.write_delimited(header, path)
-    return delimited.load_delimited(spark, path, extract_schema("sales_order_header"))
-
-
-def load_latin1_extract(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Latin-1 addresses written in that encoding and read back as Unicode text."""
-    address = read_extract(spark, source_dir, "address")
-    representable = address.where(delimited.latin1_representable(address))
-    path = run_dir(spark, "latin1") + "/address"
-    delimited.write_delimited(representable, path, encoding="ISO-8859-1")
-    return delimited.load_encoded(spark, path, extract_schema("address"))
