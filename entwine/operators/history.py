@@ -5,15 +5,17 @@ An *observation* is what a source said about one key at one effective time. A
 tracked values differ from the previous observation's; it is valid over
 ``[valid_from, valid_to)``, with ``valid_to`` NULL for the open, latest version.
 
-Every step is a window over the entity key ordered by effective time. Observation
-selection, change detection and version closing all share one window
-specification, so Spark shuffles the input once (on the key) and sorts once; the
-later windows reuse that partitioning and order. A key's history is never
-gathered into an array: the window streams each key's rows in order.
-
-For skewed sources, ``versions(..., buckets=...)`` splits each key's timeline into
-time buckets so a key with a large share of all rows spreads over many tasks; the
-bucket boundaries are stitched through a one-row-per-(key, bucket) summary.
+For ordinary keys every step is a window over the entity key ordered by
+effective time. Observation selection, change detection and version closing
+share one window specification, so Spark shuffles the input once (on the key)
+and sorts once; the later windows reuse that partitioning and order. A key's
+history is never gathered into an array: the window streams each key's rows.
+
+``track`` adds the protection against skew: keys holding more rows than a
+threshold are found by a grouped count and take another path, where copies are
+combined map-side and each key's timeline is cut into time buckets, so one key
+with a large share of all rows spreads over many tasks; bucket boundaries are
+stitched through one-row-per-(key, bucket) summaries.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from entwine.functions.timecols import time_bucket
+from entwine.functions.timecols import micros_between, time_bucket
 
 
 def _col(c) -> Column:
@@ -122,18 +124,21 @@ def versions_bucketed(
     untracked: Sequence[str],
     valid_from: str,
     valid_to: str,
-    bucket_width: str,
+    bucket: str | Column,
 ) -> DataFrame:
     """``versions`` for keys that may hold a large share of all rows.
 
-    Each key's timeline is cut into buckets of ``bucket_width``; windows run per
-    (key, bucket), so one key's rows spread over many tasks. Three small
+    Each key's timeline is cut into time buckets (``bucket`` is a width such as
+    ``'30 days'`` or a Column giving a bucket index that grows with time); windows
+    run per (key, bucket), so one key's rows spread over many tasks. Three small
     summaries, one row per (key, bucket), carry what crosses a boundary: the
     last observation (for change detection), the first version start (for
     closing the previous bucket's last version) and the latest untracked values.
     """
-    width = _interval_seconds(bucket_width)
-    b = time_bucket(F.col(ts), width * 1_000_000).alias("__b")
+    if isinstance(bucket, str):
+        b = time_bucket(F.col(ts), _interval_seconds(bucket) * 1_000_000).alias("__b")
+    else:
+        b = bucket.alias("__b")
     base = obs.select(F.col(key), F.col(ts), *[F.col(c) for c in tracked], *[F.col(c) for c in untracked], b)
     wb = Window.partitionBy(key, "__b").orderBy(F.col(ts).asc_nulls_first())
     cur = F.struct(*[F.col(c) for c in tracked]) if tracked else F.lit(True)
@@ -154,7 +159,8 @@ def versions_bucketed(
         *([F.last("__unt").over(wk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("__unt")]
           if untracked else []),
     )
-    firsts = staged.where("__rn = 1").drop("__prev").join(summary.select(key, "__b", F.col("__carry").alias("__prev")), [key, "__b"], "left")
+    carry = summary.select(key, "__b", F.col("__carry").alias("__prev"))
+    firsts = staged.where("__rn = 1").drop("__prev").join(carry, [key, "__b"], "left")
     rest = staged.where("__rn > 1")
     allrows = rest.unionByName(firsts)
     opened = allrows.where(F.col("__prev").isNull() | ~F.col("__cur").eqNullSafe(F.col("__prev")))
@@ -179,6 +185,84 @@ def versions_bucketed(
     return out
 
 
+# Rows above which one key's history is split over many tasks.
+HOT_KEY_ROWS = 1_000_000
+
+
+def _observe_grouped(df: DataFrame, group: Sequence[str], ts: str, winner: str | None,
+                     rest: Sequence[str]) -> DataFrame:
+    """One row per (group, ts) by a grouped max: exact copies and losing rows are combined
+    map-side before the shuffle, so even a group of copies holding many rows stays cheap."""
+    order = ([winner] if winner else []) + list(rest)
+    if not order:
+        return df.select(*group, ts).distinct()
+    best = df.groupBy(*group, ts).agg(F.max(F.struct(*[F.col(c) for c in order])).alias("__best"))
+    return best.select(*group, ts, *[F.col(f"__best.{c}").alias(c) for c in order])
+
+
+def track(
+    df: DataFrame,
+    key: str,
+    ts: str,
+    tracked: Sequence[str],
+    untracked: Sequence[str] = (),
+    winner: str | None = None,
+    hot_key_rows: int = HOT_KEY_ROWS,
+) -> DataFrame:
+    """Observations and versions in one step, safe when a few keys hold most rows.
+
+    Keys holding more than ``hot_key_rows`` rows are found on a seeded sample of
+    the key column (about 100 sampled rows per such key; exact counts when the
+    threshold is small). The sample is only a routing decision: both paths give
+    the same versions, and every row is processed. At most a few times
+    ``rows / hot_key_rows`` keys qualify, so that table is broadcast (no driver
+    round trip). Other keys take the single-shuffle path (``observe`` then
+    ``versions``, both windows on the key). Hot keys are deduplicated by a grouped
+    max with map-side combining, then versioned in per-key time buckets sized so
+    each bucket holds about ``hot_key_rows`` rows (``versions_bucketed``).
+    """
+    cols = list(dict.fromkeys([key, ts] + ([winner] if winner else []) + list(tracked) + list(untracked)))
+    base = df.select(*cols)
+    fraction = min(1.0, 100.0 / hot_key_rows)
+    probe = base.select(key, ts)
+    if fraction < 1.0:
+        probe = probe.sample(fraction=fraction, seed=7)
+    enough = F.col("__n") >= F.lit(hot_key_rows * fraction / 2) if fraction < 1.0 else F.col("__n") > F.lit(hot_key_rows)
+    stats = (
+        probe.where(F.col(key).isNotNull()).groupBy(key)
+        .agg(F.count("*").alias("__n"), F.min(ts).alias("__lo"), F.max(ts).alias("__hi"))
+        .where(enough)
+        .withColumn("__n", F.col("__n") / F.lit(fraction))
+    )
+    hot = F.broadcast(stats)
+    cold_rows = base.join(hot.select(key), key, "left_anti")
+    cold = versions(observe(cold_rows, key, ts, winner), key, ts, tracked, untracked)
+    span = micros_between(F.col("__lo"), F.col("__hi")).cast("double")
+    width = F.greatest(F.lit(1.0), F.floor(span / F.col("__n") * F.lit(float(hot_key_rows))))
+    bucket = F.floor(micros_between(F.col("__lo"), F.col(ts)).cast("double") / width).cast("long")
+    hot_rows = base.join(hot, key, "inner").withColumn("__b", bucket)
+    rest = [c for c in cols if c not in (key, ts, winner)]
+    hot_obs = _observe_grouped(hot_rows, [key, "__b"], ts, winner, rest)
+    warm = versions_bucketed(hot_obs, key, ts, tracked, untracked, "valid_from", "valid_to", F.col("__b"))
+    return cold.unionByName(warm)
+
+
+def track_edges(
+    df: DataFrame,
+    source_key: str,
+    ts: str,
+    target_key: str,
+    winner: str | None = None,
+    hot_key_rows: int = HOT_KEY_ROWS,
+) -> DataFrame:
+    """``edges`` from raw rows through ``track``: versions of the target key, NULL targets removed."""
+    cols = [F.col(source_key).alias("__source"), F.col(ts)] + ([F.col(winner)] if winner else [])
+    base = df.select(*cols, F.col(target_key).alias("__target"))
+    v = track(base, "__source", ts, ["__target"], winner=winner, hot_key_rows=hot_key_rows)
+    return v.where(F.col("__target").isNotNull()).select(
+        F.col("__source").alias("source_key"), F.col("__target").alias("target_key"), "valid_from", "valid_to")
+
+
 def _interval_seconds(text: str) -> int:
     n, unit = text.split()
     unit = unit.rstrip("s").lower()

@@ -306,23 +306,24 @@ def observations(spec: EntitySpec, df: DataFrame) -> DataFrame:
     return history.observe(projected, spec.key, spec.ts, spec.winner)
 
 
-def build_entity(spec: EntitySpec, df: DataFrame, buckets: str | None = None) -> DataFrame:
+def build_entity(spec: EntitySpec, df: DataFrame, hot_key_rows: int = history.HOT_KEY_ROWS) -> DataFrame:
     """Versions of one entity from its source table."""
-    obs = observations(spec, df)
-    v = history.versions(
-        obs, spec.key, spec.ts,
+    attrs = [(spec.key, spec.key), (spec.ts, spec.ts)]
+    if spec.winner:
+        attrs.append((spec.winner, spec.winner))
+    projected = history.project(df, attrs + list(spec.tracked) + list(spec.untracked))
+    v = history.track(
+        projected, spec.key, spec.ts,
         tracked=[n for n, _ in spec.tracked],
         untracked=[n for n, _ in spec.untracked],
-        buckets=buckets,
+        winner=spec.winner,
+        hot_key_rows=hot_key_rows,
     )
     return v.select(
         F.col(spec.key).alias(spec.key_name), "valid_from", "valid_to", *spec.attributes
     )
 
 
-def build_relationship(spec: RelationshipSpec, df: DataFrame, buckets: str | None = None) -> DataFrame:
+def build_relationship(spec: RelationshipSpec, df: DataFrame, hot_key_rows: int = history.HOT_KEY_ROWS) -> DataFrame:
     """Edges ``(source_key, target_key, valid_from, valid_to)`` of one relationship."""
-    cols = [spec.source_key, spec.ts] + ([spec.winner] if spec.winner else [])
-    base = df.select(*[F.col(c) for c in cols], F.col(spec.target_key).alias("__target"))
-    obs = history.observe(base, spec.source_key, spec.ts, spec.winner)
-    return history.edges(obs, spec.source_key, spec.ts, "__target", buckets=buckets)
+    return history.track_edges(df, spec.source_key, spec.ts, spec.target_key, spec.winner, hot_key_rows)

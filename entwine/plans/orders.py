@@ -43,12 +43,9 @@ def observe_sales_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 def order_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each order's status alone as effective-dated intervals."""
     header = read_extract(spark, source_dir, "sales_order_header")
-    obs = history.observe(
-        header.select("sales_order_id", "modified_date", "revision_number",
-                      F.col("status").cast("string").alias("status")),
-        "sales_order_id", "modified_date", "revision_number",
-    )
-    v = history.versions(obs, "sales_order_id", "modified_date", ["status"])
+    statuses = header.select("sales_order_id", "modified_date", "revision_number",
+                             F.col("status").cast("string").alias("status"))
+    v = history.track(statuses, "sales_order_id", "modified_date", ["status"], winner="revision_number")
     return v.select("sales_order_id", "status", "valid_from", "valid_to")
 
 

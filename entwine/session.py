@@ -15,6 +15,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Coalesce small shuffle partitions by size, not to keep every core busy.
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.timestampType": "TIMESTAMP_NTZ",
 }
 

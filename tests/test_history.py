@@ -107,3 +107,37 @@ def test_lookup_as_of_keeps_unmatched_rows(spark):
     v = spark.createDataFrame([(1, t(1), t(6), "x")], "k long, valid_from timestamp_ntz, valid_to timestamp_ntz, v string")
     out = history.lookup_as_of(left, "k", "at", v, "k", [("v", "v")])
     assert sorted((r.id, r.v) for r in out.collect()) == [(1, "x"), (2, None), (3, None)]
+
+
+feeds = st.lists(
+    st.tuples(st.integers(0, 2), st.integers(0, 300), st.integers(0, 2), st.sampled_from(["A", "B", None]),
+              st.sampled_from(["x", "y", None])),
+    min_size=1, max_size=60,
+)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(feeds)
+def test_hot_key_path_equals_plain_path(spark, rows):
+    df = spark.createDataFrame([(k, t(ts), rev, v, n) for k, ts, rev, v, n in rows],
+                               "key long, ts timestamp_ntz, rev int, value string, note string")
+    hot = history.track(df, "key", "ts", ["value"], ["note"], winner="rev", hot_key_rows=2)
+    plain = history.versions(history.observe(df, "key", "ts", "rev"), "key", "ts", ["value"], ["note"])
+    assert sorted(map(tuple, hot.collect())) == sorted(map(tuple, plain.select(hot.columns).collect()))
+
+
+def test_one_key_with_most_rows_is_spread_over_buckets(spark):
+    rows = [(1, t(i // 10), "AB"[(i // 37) % 2]) for i in range(3000)] + [(2, t(1), "A"), (3, t(2), "B")]
+    df = spark.createDataFrame(rows, "key long, ts timestamp_ntz, value string")
+    hot = history.track(df, "key", "ts", ["value"], hot_key_rows=50)
+    plain = history.versions(history.observe(df, "key", "ts"), "key", "ts", ["value"])
+    assert sorted(map(tuple, hot.collect())) == sorted(map(tuple, plain.collect()))
+    assert "BroadcastExchange" in hot._jdf.queryExecution().executedPlan().toString()
+
+
+def test_sampled_detection_routes_a_hot_key_and_keeps_every_row(spark):
+    rows = [(7, t(i // 40), "ABC"[(i // 97) % 3], i % 5) for i in range(20000)] + [(8, t(3), "A", 0)]
+    df = spark.createDataFrame(rows, "key long, ts timestamp_ntz, value string, rev int")
+    hot = history.track(df, "key", "ts", ["value"], winner="rev", hot_key_rows=1000)
+    plain = history.versions(history.observe(df, "key", "ts", "rev"), "key", "ts", ["value"])
+    assert sorted(map(tuple, hot.collect())) == sorted(map(tuple, plain.collect()))
