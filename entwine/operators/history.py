@@ -214,9 +214,11 @@ def track(
     Keys holding more than ``hot_key_rows`` rows are found on a seeded sample of
     the key column (about 100 sampled rows per such key; exact counts when the
     threshold is small). The sample is only a routing decision: both paths give
-    the same versions, and every row is processed. At most a few times
-    ``rows / hot_key_rows`` keys qualify, so that table is broadcast (no driver
-    round trip). Other keys take the single-shuffle path (``observe`` then
+    the same versions, and every row is processed. At most about twice
+    ``rows / hot_key_rows`` keys qualify, so that small table is fetched once and
+    broadcast as literal rows: both branches see the same keys, and when there
+    are none the plan is the plain path alone. Other keys take the single-shuffle
+    path (``observe`` then
     ``versions``, both windows on the key). Hot keys are deduplicated by a grouped
     max with map-side combining, then versioned in per-key time buckets sized so
     each bucket holds about ``hot_key_rows`` rows (``versions_bucketed``).
@@ -234,7 +236,10 @@ def track(
         .where(enough)
         .withColumn("__n", F.col("__n") / F.lit(fraction))
     )
-    hot = F.broadcast(stats)
+    found = stats.collect()
+    if not found:
+        return versions(observe(base, key, ts, winner), key, ts, tracked, untracked)
+    hot = F.broadcast(df.sparkSession.createDataFrame(found, stats.schema))
     cold_rows = base.join(hot.select(key), key, "left_anti")
     cold = versions(observe(cold_rows, key, ts, winner), key, ts, tracked, untracked)
     span = micros_between(F.col("__lo"), F.col("__hi")).cast("double")
