@@ -69,6 +69,25 @@ def observe(
     return df.select(*cols, first_of_time.alias("__first")).where("__first").drop("__first")
 
 
+def observe_grouped(
+    df: DataFrame,
+    key: str,
+    ts: str,
+    winner: str | None = None,
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
+    """``observe`` as a grouped aggregate, for observations wanted on their own.
+
+    Grouping on (key, ts) with a max over the ranked row combines copies and
+    losing revisions map-side, so neither a key with many observations nor a
+    pile of copies lands whole in one task. Same result as ``observe``.
+    """
+    cols = list(columns) if columns is not None else list(df.columns)
+    rest = [c for c in cols if c not in (key, ts, winner)]
+    out = _observe_grouped(df.select(*cols), [key], ts, winner, rest)
+    return out.select(*cols)
+
+
 def _version_window(key: str, ts: str) -> Window:
     return Window.partitionBy(key).orderBy(F.col(ts).asc_nulls_first())
 

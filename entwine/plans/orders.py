@@ -32,7 +32,7 @@ def observe_orders(header: DataFrame) -> DataFrame:
         .otherwise(F.col("sales_order_id")).alias("sales_order_id"),
         *[F.col(c) for c in cols[1:]],
     )
-    return history.observe(checked, "sales_order_id", "modified_date", "revision_number")
+    return history.observe_grouped(checked, "sales_order_id", "modified_date", "revision_number")
 
 
 def observe_sales_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def sales_orders_as_of(spark: SparkSession, source_dir: str, t: dt.datetime = DE
 
 def _latest_observation(spark: SparkSession, source_dir: str) -> DataFrame:
     header = read_extract(spark, source_dir, "sales_order_header")
-    obs = history.observe(
+    obs = history.observe_grouped(
         header.select("sales_order_id", "modified_date", "revision_number", "purchase_order_number",
                       "account_number", "order_date", "due_date", "ship_date"),
         "sales_order_id", "modified_date", "revision_number",
