@@ -18,6 +18,13 @@ COMPUTED = ("sales_order_number", "total_due")
 # The moment sales_orders_as_of reads at unless told otherwise.
 DEFAULT_AS_OF = dt.datetime(2023, 6, 30)
 
+# The period sales_order_changes_between compares unless told otherwise.
+DEFAULT_CHANGE_PERIOD = (dt.datetime(2023, 6, 30), dt.datetime(2023, 12, 31))
+
+# Tracked order attributes compared by sales_order_changes_between.
+COMPARED = ("sales_order_status", "sales_order_online_order_flag", "sales_order_sub_total", "sales_order_tax_amt",
+            "sales_order_freight", "sales_order_comment")
+
 
 def observe_orders(header: DataFrame) -> DataFrame:
     """One observation per (sales_order_id, modified_date); the highest revision wins.
@@ -90,3 +97,27 @@ def order_lifecycle_milestones(spark: SparkSession, source_dir: str) -> DataFram
         )).alias("m"),
     )
     return long.select("sales_order_id", "m.attribute", "m.kind", "m.ts").where(F.col("ts").isNotNull())
+
+
+def sales_order_changes_between(spark: SparkSession, source_dir: str,
+                                period: tuple[dt.datetime, dt.datetime] = DEFAULT_CHANGE_PERIOD) -> DataFrame:
+    """Orders whose tracked state at the end of ``period`` differs from its start, before and after.
+
+    Both states are as-of reads of one version table; a full outer join on the
+    order key pairs them. ``change`` is ``'new'`` for an order first seen inside
+    the period and ``'changed'`` when any compared attribute differs (NULLs equal).
+    """
+    start, end = period
+    v = model.build_entity(model.SALES_ORDER, read_extract(spark, source_dir, "sales_order_header"))
+    before = history.as_of(v, start).select(
+        "sales_order_key", F.lit(True).alias("__seen"), *[F.col(c).alias(f"{c}_before") for c in COMPARED])
+    after = history.as_of(v, end).select("sales_order_key", *[F.col(c).alias(f"{c}_after") for c in COMPARED])
+    both = after.join(before, "sales_order_key", "left")
+    differs = None
+    for c in COMPARED:
+        d = ~F.col(f"{c}_before").eqNullSafe(F.col(f"{c}_after"))
+        differs = d if differs is None else differs | d
+    change = F.when(F.col("__seen").isNull(), F.lit("new")).when(differs, F.lit("changed"))
+    return both.select("sales_order_key", change.alias("change"),
+                       *[F.col(f"{c}_{side}") for c in COMPARED for side in ("before", "after")]).where(
+        F.col("change").isNotNull())
