@@ -64,6 +64,25 @@ def stamp_from(
     )
 
 
+def stamp_rollup(levels: list[tuple[DataFrame, str, str]], col: str, days_before: int,
+                 ts: str = TS) -> list[DataFrame]:
+    """Chain ``stamp_from`` up a hierarchy, each level taking its earliest child's date less a lead time.
+
+    ``levels`` runs from the bottom up: the first entry is the already dated child table
+    with the column naming its parent, each later entry a parent table with its own key
+    and the column naming its parent in turn (ignored at the top). Returns the dated
+    parents, bottom up. Rows without children keep their own date and still count
+    toward their own parent.
+    """
+    child, parent_ref, _ = levels[0]
+    out = []
+    for table, key, next_ref in levels[1:]:
+        dated = stamp_from(table, child, key, parent_ref, col, days_before, ts)
+        out.append(dated)
+        child, parent_ref = dated, next_ref
+    return out
+
+
 def stamp_if_earlier(
     df: DataFrame,
     other: DataFrame,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entwine.functions.identifiers import account_number, stable_guid
+from entwine.operators.columns import identifier_index
 from entwine.operators.serial import assign_serial
 from entwine.sources.extracts import read_extract
 
@@ -20,14 +21,12 @@ def customer_account_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def product_identifier_index(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product numbers mapped to product ids, flagging numbers or ids that are not one-to-one."""
-    pairs = read_extract(spark, source_dir, "product").where(F.col("product_number").isNotNull()).select(
-        "product_number", "product_id").distinct()
-    per_number = pairs.groupBy("product_number").agg(F.count("*").alias("ids_per_number"))
-    per_id = pairs.groupBy("product_id").agg(F.count("*").alias("numbers_per_id"))
-    out = pairs.join(per_number, "product_number").join(per_id, "product_id")
-    return out.select(
-        "product_number", "product_id", "ids_per_number", "numbers_per_id",
-        ((F.col("ids_per_number") == 1) & (F.col("numbers_per_id") == 1)).alias("one_to_one"),
+    idx = identifier_index(read_extract(spark, source_dir, "product"), "product_number", "product_id")
+    return idx.select(
+        "product_number", "product_id",
+        F.col("keys_per_identifier").alias("ids_per_number"),
+        F.col("identifiers_per_key").alias("numbers_per_id"),
+        "one_to_one",
     )
 
 

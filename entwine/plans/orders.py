@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entwine.operators import history
+from entwine.operators.columns import lifecycle_timestamps
 from entwine.operators.latest import latest_per_key
 from entwine.plans import model
 from entwine.sources.extracts import read_extract
@@ -88,15 +89,7 @@ def order_untracked_attributes(spark: SparkSession, source_dir: str) -> DataFram
 def order_lifecycle_milestones(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each order's start and end milestones as long rows (attribute, kind, ts)."""
     latest = _latest_observation(spark, source_dir)
-    long = latest.select(
-        "sales_order_id",
-        F.explode(F.array(
-            F.struct(F.lit("order_date").alias("attribute"), F.lit("start").alias("kind"), F.col("order_date").alias("ts")),
-            F.struct(F.lit("due_date").alias("attribute"), F.lit("end").alias("kind"), F.col("due_date").alias("ts")),
-            F.struct(F.lit("ship_date").alias("attribute"), F.lit("end").alias("kind"), F.col("ship_date").alias("ts")),
-        )).alias("m"),
-    )
-    return long.select("sales_order_id", "m.attribute", "m.kind", "m.ts").where(F.col("ts").isNotNull())
+    return lifecycle_timestamps(latest, "sales_order_id", ["order_date"], ["due_date", "ship_date"])
 
 
 def sales_order_changes_between(spark: SparkSession, source_dir: str,

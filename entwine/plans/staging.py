@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from entwine.functions.hierarchy import decode_hierarchy
 from entwine.operators import constraints as C
+from entwine.operators.columns import drop_computed
 from entwine.plans.checks import DEFAULT_NOW, all_rules
 from entwine.session import run_dir
 from entwine.sources.extracts import COMPUTED_COLUMNS, EXTRACTS, read_extract
-from entwine.sources.tables import read_written, staged_name, write_table
+from entwine.sources.tables import read_written, stage_tables, staged_name, write_table
 
 DEFAULT_SYSTEM = "src"
 STAGING_NAMESPACE = "staging"
@@ -29,8 +30,7 @@ def prepare(table: str, df: DataFrame) -> DataFrame:
     """The staged shape of an extract: computed columns dropped, hierarchy ids decoded."""
     if table == "employee":
         df = df.withColumn("organizationnode", decode_hierarchy(F.col("org"))).drop("org")
-    drop = COMPUTED_COLUMNS.get(table, ())
-    return df.drop(*drop)
+    return drop_computed(df, COMPUTED_COLUMNS.get(table, ()))
 
 
 def stage(spark: SparkSession, source_dir: str, tables: list[str], system: str = DEFAULT_SYSTEM,
@@ -111,9 +111,7 @@ def seed_staging(spark: SparkSession, source_dir: str, system: str = DEFAULT_SYS
 def stage_table_names(spark: SparkSession, source_dir: str, system: str = DEFAULT_SYSTEM) -> DataFrame:
     """Land every extract under its prefixed staged name; report rows read back."""
     root = run_dir(spark, "landing")
-    rows = []
-    for t in EXTRACTS:
-        name = staged_name(system, t)
-        write_table(read_extract(spark, source_dir, t), root, STAGING_NAMESPACE, name)
-        rows.append((t, name, read_written(spark, root, STAGING_NAMESPACE, name).count()))
+    written = stage_tables({t: read_extract(spark, source_dir, t) for t in EXTRACTS}, root, system,
+                           STAGING_NAMESPACE)
+    rows = [(t, name, read_written(spark, root, STAGING_NAMESPACE, name).count()) for t, name in written.items()]
     return spark.createDataFrame(rows, "source_table string, staged_table string, rows bigint")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from entwine.operators.columns import with_snake_case_columns
 from entwine.session import shared_dir
 from entwine.sources.extracts import EXTRACT_DOMAIN, STAGED_NAME
 
@@ -42,3 +43,16 @@ def write_table(df: DataFrame, root: str, namespace: str, name: str) -> str:
 
 def read_written(spark: SparkSession, root: str, namespace: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, namespace, name))
+
+
+def stage_tables(tables: dict[str, DataFrame], root: str, system: str, namespace: str = "staging") -> dict[str, str]:
+    """Land extracts under ``<system>__<domain>__<name>`` with snake_case column names.
+
+    Returns the staged name of each extract.
+    """
+    written = {}
+    for table, df in tables.items():
+        name = staged_name(system, table)
+        write_table(with_snake_case_columns(df), root, namespace, name)
+        written[table] = name
+    return written

@@ -75,3 +75,13 @@ def test_row_count_never_changes_with_copies(spark):
     lines = spark.createDataFrame([(1, 10, D(2019, 1, 1))] * 3, "id long, order_id long, modified_date timestamp_ntz")
     headers = spark.createDataFrame([(10, D(2020, 1, 1))] * 2, "order_id long, order_date timestamp_ntz")
     assert backfill.stamp_from(lines, headers, "order_id", "order_id", "order_date").count() == 3
+
+
+def test_rollup_chain_helper(spark):
+    product = spark.createDataFrame([(1, 10, D(2021, 3, 1))], "id long, sub long, modified_date timestamp_ntz")
+    sub = spark.createDataFrame([(10, 100, D(2010, 1, 8)), (11, 100, D(2010, 1, 8))],
+                                "id long, cat long, modified_date timestamp_ntz")
+    cat = spark.createDataFrame([(100, D(2000, 1, 1))], "id long, modified_date timestamp_ntz")
+    s, c = backfill.stamp_rollup([(product, "sub", None), (sub, "id", "cat"), (cat, "id", None)], "modified_date", 7)
+    assert rows(s, "id", "modified_date") == [(10, D(2021, 2, 22)), (11, D(2010, 1, 8))]
+    assert rows(c, "modified_date") == [(D(2010, 1, 1),)]
