@@ -90,14 +90,23 @@ def find_violations(df: DataFrame, keep: Iterable[str], rules: Sequence[Rule], l
     return df.select(*keep, F.explode(failed).alias(label))
 
 
-def count_violations(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """``(rule, violations)`` for every rule, zero counts included, in one aggregate."""
+def count_violations(df: DataFrame, rules: Sequence[Rule], with_rows: bool = False) -> DataFrame:
+    """``(rule, violations)`` for every rule, zero counts included, in one aggregate.
+
+    With ``with_rows`` a ``rows`` column carries the table's row count from the same pass.
+    """
     if not rules:
-        return df.sparkSession.createDataFrame([], "rule string, violations bigint")
-    counts = df.agg(*[F.count_if(r.violated()).alias(f"c{i}") for i, r in enumerate(rules)])
+        schema = "rule string, violations bigint" + (", rows bigint" if with_rows else "")
+        if with_rows:
+            return df.agg(F.count("*").alias("rows")).select(
+                F.lit(None).cast("string").alias("rule"), F.lit(None).cast("bigint").alias("violations"), "rows")
+        return df.sparkSession.createDataFrame([], schema)
+    counts = df.agg(*[F.count_if(r.violated()).alias(f"c{i}") for i, r in enumerate(rules)],
+                    F.count("*").alias("__rows"))
     pairs = F.array(*[F.struct(F.lit(r.label).alias("rule"), F.col(f"c{i}").alias("violations"))
                       for i, r in enumerate(rules)])
-    return counts.select(F.explode(pairs).alias("p")).select("p.rule", "p.violations")
+    out = counts.select(F.explode(pairs).alias("p"), "__rows")
+    return out.select("p.rule", "p.violations", *([F.col("__rows").alias("rows")] if with_rows else []))
 
 
 def check_unique(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -34,11 +34,14 @@ def prepare(table: str, df: DataFrame) -> DataFrame:
 
 
 def stage(spark: SparkSession, source_dir: str, tables: list[str], system: str = DEFAULT_SYSTEM,
-          now: dt.datetime = DEFAULT_NOW, root: str | None = None) -> tuple[DataFrame, dict[str, str]]:
+          now: dt.datetime = DEFAULT_NOW, root: str | None = None,
+          sizes: dict[str, int] | None = None) -> tuple[DataFrame, dict[str, str]]:
     """Validate and stage ``tables``; returns per-rule counts and the staged names written.
 
-    The counts are small (one row per rule), so they are brought to the driver to
-    decide whether to write; each table's data never is.
+    One aggregate per table yields every rule count and the row count. The counts
+    are small (one row per rule), so they are brought to the driver to decide
+    whether to write; each table's data never is. ``sizes``, when given, receives
+    each table's row count.
     """
     root = root or run_dir(spark, "staging")
     rows = []
@@ -46,7 +49,10 @@ def stage(spark: SparkSession, source_dir: str, tables: list[str], system: str =
     for t in tables:
         df = read_extract(spark, source_dir, t)
         rules = all_rules(t, now)
-        counts = [(t, r["rule"], int(r["violations"])) for r in C.count_violations(df, rules).collect()]
+        found = C.count_violations(df, rules, with_rows=True).collect()
+        if sizes is not None:
+            sizes[t] = int(found[0]["rows"])
+        counts = [(t, r["rule"], int(r["violations"])) for r in found if r["rule"] is not None]
         rows += counts
         if all(v == 0 for _, _, v in counts):
             name = staged_name(system, t)
@@ -97,10 +103,11 @@ def seed_staging(spark: SparkSession, source_dir: str, system: str = DEFAULT_SYS
 
     One row per extract: staged name, rows, total violations and whether it was written.
     """
-    counts, written = stage(spark, source_dir, list(EXTRACTS), system=system)
+    sizes: dict[str, int] = {}
+    counts, written = stage(spark, source_dir, list(EXTRACTS), system=system, sizes=sizes)
     per_table = counts.groupBy("table_name").agg(F.sum("violations").alias("violations"))
-    sizes = [(t, staged_name(system, t), read_extract(spark, source_dir, t).count()) for t in EXTRACTS]
-    size_df = spark.createDataFrame(sizes, "table_name string, staged_table string, rows bigint")
+    size_df = spark.createDataFrame([(t, staged_name(system, t), sizes[t]) for t in EXTRACTS],
+                                    "table_name string, staged_table string, rows bigint")
     return size_df.join(per_table, "table_name", "left").select(
         "table_name", "staged_table", "rows",
         F.coalesce(F.col("violations"), F.lit(0)).cast("long").alias("violations"),
