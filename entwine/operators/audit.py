@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from entwine.operators import history
+
 
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:
     out = parts[0]
@@ -76,11 +78,6 @@ def edge_audit(name: str, edges: DataFrame, target: DataFrame, target_key: str,
         F.count_if(F.col("__found").isNull()).alias("dangling"),
         F.count_if(F.col("__found").isNotNull() & (F.col("valid_from") < F.col("__first"))).alias("before_target"),
     )
-    w = Window.partitionBy("source_key").orderBy("valid_from")
-    prev_to = F.lag("valid_to").over(w)
-    prev_exists = F.lag("valid_from").over(w).isNotNull()
-    overlaps = edges.select(
-        "source_key", (prev_exists & (prev_to.isNull() | (prev_to > F.col("valid_from")))).alias("ov")
-    ).where("ov").agg(F.count_distinct("source_key").alias("overlapping"))
+    overlaps = history.overlapping_keys(edges, "source_key").agg(F.count("*").alias("overlapping"))
     return counts.crossJoin(overlaps).select(F.lit(name).alias("relationship"), "edges", "dangling",
                                              "before_target", "overlapping")

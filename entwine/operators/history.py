@@ -287,6 +287,52 @@ def track_edges(
         F.col("__source").alias("source_key"), F.col("__target").alias("target_key"), "valid_from", "valid_to")
 
 
+def carry_forward(df: DataFrame, key: str, ts: str, cols: Sequence[str], bucket_width: str = "30 days") -> DataFrame:
+    """Replace each of ``cols`` by its latest non-NULL value so far, per key in ``ts`` order.
+
+    Windows run per (key, time bucket); a one-row-per-(key, bucket) summary carries
+    each column's last value into later buckets, so a key with very many rows is
+    spread over many tasks.
+    """
+    width = _interval_seconds(bucket_width) * 1_000_000
+    base = df.withColumn("__b", time_bucket(F.col(ts), width))
+    wb = Window.partitionBy(key, "__b").orderBy(F.col(ts).asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    inside = base.select(*[F.col(c) for c in df.columns], "__b",
+                         *[F.last(c, ignorenulls=True).over(wb).alias(f"__in_{i}") for i, c in enumerate(cols)])
+    last_in_bucket = inside.groupBy(key, "__b").agg(
+        *[F.max_by(f"__in_{i}", F.coalesce(F.col(ts), F.expr("TIMESTAMP_NTZ'0001-01-01 00:00:00'")))
+          .alias(f"__s_{i}") for i in range(len(cols))])
+    earlier = Window.partitionBy(key).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = last_in_bucket.select(
+        key, "__b", *[F.last(f"__s_{i}", ignorenulls=True).over(earlier).alias(f"__c_{i}") for i in range(len(cols))])
+    joined = inside.join(carried, [key, "__b"], "left")
+    filled = {c: F.coalesce(F.col(f"__in_{i}"), F.col(f"__c_{i}")) for i, c in enumerate(cols)}
+    return joined.select(*[filled[c].alias(c) if c in filled else F.col(c) for c in df.columns])
+
+
+def overlapping_keys(edges: DataFrame, key: str, start: str = "valid_from", end: str = "valid_to",
+                     bucket_width: str = "30 days") -> DataFrame:
+    """Keys with two intervals valid at one instant (an open end counts as never ending).
+
+    An interval overlaps an earlier-starting one when it starts before the latest end
+    seen so far; that running maximum is taken per (key, time bucket) and carried
+    across buckets through a one-row-per-(key, bucket) summary.
+    """
+    far = F.expr("TIMESTAMP_NTZ'9999-12-31 00:00:00'")
+    width = _interval_seconds(bucket_width) * 1_000_000
+    e = edges.select(F.col(key).alias("__k"), F.col(start).alias("__s"),
+                     F.coalesce(F.col(end), far).alias("__e"), time_bucket(F.col(start), width).alias("__b"))
+    wb = Window.partitionBy("__k", "__b").orderBy("__s", "__e").rowsBetween(Window.unboundedPreceding, -1)
+    inside = e.select("*", F.max("__e").over(wb).alias("__m"))
+    per_bucket = e.groupBy("__k", "__b").agg(F.max("__e").alias("__bm"))
+    earlier = Window.partitionBy("__k").orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_bucket.select("__k", "__b", F.max("__bm").over(earlier).alias("__cm"))
+    j = inside.join(carried, ["__k", "__b"], "left")
+    latest_end = F.greatest(F.col("__m"), F.col("__cm"))
+    return j.where(F.col("__s") < latest_end).select(F.col("__k").alias(key)).distinct()
+
+
 def _interval_seconds(text: str) -> int:
     n, unit = text.split()
     unit = unit.rstrip("s").lower()

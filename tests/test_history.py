@@ -141,3 +141,24 @@ def test_sampled_detection_routes_a_hot_key_and_keeps_every_row(spark):
     hot = history.track(df, "key", "ts", ["value"], winner="rev", hot_key_rows=1000)
     plain = history.versions(history.observe(df, "key", "ts", "rev"), "key", "ts", ["value"])
     assert sorted(map(tuple, hot.collect())) == sorted(map(tuple, plain.collect()))
+
+
+def test_carry_forward_matches_running_last(spark):
+    rows = [(1, i, None if i % 3 else f"v{i}") for i in range(0, 200, 7)] + [(2, 5, None), (2, 90, "z")]
+    df = spark.createDataFrame([(k, t(d), v) for k, d, v in rows], "key long, ts timestamp_ntz, v string")
+    got = sorted(tuple(r) for r in history.carry_forward(df, "key", "ts", ["v"], bucket_width="10 days").collect())
+    expected, last = [], {}
+    for k, d, v in sorted(rows):
+        last[k] = v if v is not None else last.get(k)
+        expected.append((k, t(d), last[k]))
+    assert got == sorted(expected)
+
+
+def test_overlapping_keys(spark):
+    rows = [(1, 1, 10), (1, 2, 3), (1, 40, None),   # 1 overlaps (2 starts inside 1..10)
+            (2, 1, 5), (2, 5, 9), (2, 100, None),   # 2 touches only
+            (3, 1, None), (3, 80, 90)]              # 3: an open interval overlaps a later one
+    df = spark.createDataFrame([(k, t(s), None if e is None else t(e)) for k, s, e in rows],
+                               "source_key long, valid_from timestamp_ntz, valid_to timestamp_ntz")
+    got = sorted(r.source_key for r in history.overlapping_keys(df, "source_key", bucket_width="7 days").collect())
+    assert got == [1, 3]
