@@ -311,6 +311,21 @@ def carry_forward(df: DataFrame, key: str, ts: str, cols: Sequence[str], bucket_
     return joined.select(*[filled[c].alias(c) if c in filled else F.col(c) for c in df.columns])
 
 
+def next_time(df: DataFrame, key: str, ts: str, out: str = "next_ts", bucket_width: str = "30 days") -> DataFrame:
+    """Add the key's next greater-or-equal ``ts`` in order (NULL for the last row): a ``lead``
+    computed per (key, time bucket), with the first time of the next non-empty bucket
+    carried back through a one-row-per-(key, bucket) summary."""
+    width = _interval_seconds(bucket_width) * 1_000_000
+    base = df.withColumn("__b", time_bucket(F.col(ts), width))
+    wb = Window.partitionBy(key, "__b").orderBy(F.col(ts).asc_nulls_first())
+    inside = base.withColumn("__n", F.lead(ts).over(wb))
+    firsts = base.groupBy(key, "__b").agg(F.min(ts).alias("__f"))
+    later = Window.partitionBy(key).orderBy("__b").rowsBetween(1, Window.unboundedFollowing)
+    following = firsts.select(key, "__b", F.first("__f", ignorenulls=True).over(later).alias("__nf"))
+    joined = inside.join(following, [key, "__b"], "left")
+    return joined.select(*[F.col(c) for c in df.columns], F.coalesce("__n", "__nf").alias(out))
+
+
 def overlapping_keys(edges: DataFrame, key: str, start: str = "valid_from", end: str = "valid_to",
                      bucket_width: str = "30 days") -> DataFrame:
     """Keys with two intervals valid at one instant (an open end counts as never ending).

@@ -303,7 +303,7 @@ def observations(spec: EntitySpec, df: DataFrame) -> DataFrame:
         attrs.append((spec.winner, spec.winner))
     attrs += list(spec.tracked) + list(spec.untracked)
     projected = history.project(df, attrs)
-    return history.observe(projected, spec.key, spec.ts, spec.winner)
+    return history.observe_grouped(projected, spec.key, spec.ts, spec.winner)
 
 
 def build_entity(spec: EntitySpec, df: DataFrame, hot_key_rows: int = history.HOT_KEY_ROWS) -> DataFrame:

@@ -162,3 +162,11 @@ def test_overlapping_keys(spark):
                                "source_key long, valid_from timestamp_ntz, valid_to timestamp_ntz")
     got = sorted(r.source_key for r in history.overlapping_keys(df, "source_key", bucket_width="7 days").collect())
     assert got == [1, 3]
+
+
+def test_next_time_across_buckets(spark):
+    rows = [(1, d) for d in (0, 3, 40, 41, 200)] + [(2, 7)]
+    df = spark.createDataFrame([(k, t(d)) for k, d in rows], "key long, ts timestamp_ntz")
+    got = sorted(tuple(r) for r in history.next_time(df, "key", "ts", bucket_width="10 days").collect())
+    assert got == [(1, t(0), t(3)), (1, t(3), t(40)), (1, t(40), t(41)), (1, t(41), t(200)), (1, t(200), None),
+                   (2, t(7), None)]
