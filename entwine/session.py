@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -64,14 +64,26 @@ def run_dir(spark: SparkSession, label: str) -> str:
     return f"{base}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
+def new_token() -> str:
+    """A name for a folder written once: sorts by creation time, unique across writers."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def ensure_local_dir(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(local_path(path), exist_ok=True)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system Spark can reach."""
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath))
+
+
+def list_subdirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly below ``path`` (empty when it does not exist)."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory()]

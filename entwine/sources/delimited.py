@@ -25,7 +25,7 @@ _COMMON = {
 }
 
 
-def write_delimited(df: DataFrame, path: str, encoding: str = "UTF-8", mode: str = "overwrite") -> None:
+def write_delimited(df: DataFrame, path: str, encoding: str = "UTF-8", mode: str = "errorifexists") -> None:
     """Write ``df`` as headerless tab-delimited text in column order."""
     (
         df.write.mode(mode)

@@ -1,10 +1,12 @@
 """Writing named tables: staged extracts and warehouse outputs.
 
-A table is a Parquet folder ``<root>/<namespace>/<name>`` registered in the
-session catalog as ``<namespace>.<name>``. Writing replaces the folder and
-re-registers the table, so a rerun leaves the same tables and rows, never
-duplicates. ``root`` belongs in shared storage (by default a folder under
-``spark.checkpoint.dir``) so every executor can write and read it.
+A table is registered in the session catalog as ``<namespace>.<name>`` and points
+at a Parquet folder ``<root>/<namespace>/<name>/<version>``. Each write creates a
+new version folder and then re-points the table at it, so a rerun leaves the same
+tables and rows, never duplicates; readers of the table never see a half-written
+version, and nothing an earlier run wrote is deleted. ``root`` belongs in shared
+storage (by default a folder under ``spark.checkpoint.dir``) so every executor
+can write and read it.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from entwine.operators.columns import with_snake_case_columns
-from entwine.session import shared_dir
+from entwine.session import new_token, shared_dir
 from entwine.sources.extracts import EXTRACT_DOMAIN, STAGED_NAME
 
 
@@ -30,10 +32,10 @@ def table_path(root: str, namespace: str, name: str) -> str:
 
 
 def write_table(df: DataFrame, root: str, namespace: str, name: str) -> str:
-    """Write ``df`` as ``namespace.name`` under ``root``, replacing an earlier version."""
+    """Write ``df`` as a new version of ``namespace.name`` under ``root`` and point the table at it."""
     spark = df.sparkSession
-    path = table_path(root, namespace, name)
-    df.write.mode("overwrite").parquet(path)
+    path = f"{table_path(root, namespace, name)}/{new_token()}"
+    df.write.mode("errorifexists").parquet(path)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
     # Dropping an external table keeps its files; re-creating it picks up the new schema.
     spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{name}`")
@@ -42,7 +44,8 @@ def write_table(df: DataFrame, root: str, namespace: str, name: str) -> str:
 
 
 def read_written(spark: SparkSession, root: str, namespace: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, namespace, name))
+    """The current version of a written table."""
+    return spark.table(f"`{namespace}`.`{name}`")
 
 
 def stage_tables(tables: dict[str, DataFrame], root: str, system: str, namespace: str = "staging") -> dict[str, str]:

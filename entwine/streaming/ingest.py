@@ -1,15 +1,17 @@
 """Loading a change feed into an observation store: full snapshots, time windows, streams.
 
-The store keeps observations, not versions: one Parquet folder per batch,
-``<store>/batch_id=<n>``. A load forms observations from its input (one per key
+The store keeps observations, not versions: one Parquet folder per batch
+attempt, ``<store>/batch_id=<n>/attempt=<token>``; readers take each batch's
+latest attempt. A load forms observations from its input (one per key
 and time) and appends those that no stored observation of an earlier batch
 matches exactly (same key, time and values, NULLs equal). A repeated snapshot
 therefore adds nothing, a correction is kept, and a late row simply becomes
 one more observation: history is derived from the whole store afterwards, so
 no watermark or state store is needed and nothing is discarded for being late.
 
-Rerunning a batch rewrites only that batch's folder and compares only with
-earlier batches, so retries never duplicate rows. The comparison is an
+Rerunning a batch writes a new attempt that supersedes the earlier one and
+compares only with earlier batches, so retries never duplicate rows and nothing
+already written is deleted. The comparison is an
 anti-join on (key, time) with the remaining columns as a null-safe filter;
 both sides are shuffled on the key, and a window load first restricts the
 stored side to its own time range.
@@ -17,7 +19,6 @@ stored side to its own time range.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,31 +26,42 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from entwine.session import is_local_path, local_path
+from entwine.session import list_subdirs, new_token
 
 BATCH = "batch_id"
+ATTEMPT = "attempt"
 
 
 def batch_path(store: str, batch_id: int) -> str:
-    return f"{store.rstrip('/')}/{BATCH}={batch_id}"
+    """A new attempt folder for ``batch_id``."""
+    return f"{store.rstrip('/')}/{BATCH}={batch_id}/{ATTEMPT}={new_token()}"
 
 
-def _store_exists(store: str) -> bool:
-    if is_local_path(store):
-        p = local_path(store)
-        return os.path.isdir(p) and any(n.startswith(f"{BATCH}=") for n in os.listdir(p))
-    return True
+def latest_attempts(spark: SparkSession, store: str, before_batch: int | None = None) -> list[str]:
+    """Folders of each batch's latest attempt (optionally only batches before ``before_batch``).
+
+    Found by listing folder names, one per batch and attempt, so no data is read.
+    """
+    paths = []
+    for b in list_subdirs(spark, store):
+        if not b.startswith(f"{BATCH}="):
+            continue
+        batch = int(b.split("=", 1)[1])
+        if before_batch is not None and batch >= before_batch:
+            continue
+        attempts = sorted(a for a in list_subdirs(spark, f"{store.rstrip('/')}/{b}") if a.startswith(f"{ATTEMPT}="))
+        if attempts:
+            paths.append(f"{store.rstrip('/')}/{b}/{attempts[-1]}")
+    return paths
 
 
 def read_store(spark: SparkSession, store: str, before_batch: int | None = None) -> DataFrame | None:
     """All stored observations with their ``batch_id`` (optionally only earlier batches)."""
-    if not _store_exists(store):
+    paths = latest_attempts(spark, store, before_batch)
+    if not paths:
         return None
-    df = spark.read.option("basePath", store).parquet(store)
-    df = df.withColumn(BATCH, F.col(BATCH).cast("long"))
-    if before_batch is not None:
-        df = df.where(F.col(BATCH) < before_batch)
-    return df
+    df = spark.read.option("basePath", store).parquet(*paths)
+    return df.drop(ATTEMPT).withColumn(BATCH, F.col(BATCH).cast("long"))
 
 
 def _same_row(a: DataFrame, b: DataFrame, cols: Sequence[str]) -> Column:
@@ -90,7 +102,7 @@ def ingest_batch(
         new = obs.join(stored, cond, "left_anti")
     else:
         new = obs
-    new.write.mode("overwrite").parquet(batch_path(store, batch_id))
+    new.write.mode("errorifexists").parquet(batch_path(store, batch_id))
 
 
 def ingest_snapshot(spark: SparkSession, snapshot: DataFrame, observe: Callable[[DataFrame], DataFrame],
