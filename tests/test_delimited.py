@@ -32,6 +32,7 @@ def test_latin1_bytes_decode(spark, tmp_path):
 
 
 def test_bad_value_fails_the_load(spark, tmp_path):
+    # A made-up file whose second row is deliberately corrupt.
     path = tmp_path / "bad"
     path.mkdir()
     (path / "part.tsv").write_text("1\t2020-01-01 00:00:00\nx\t2020-01-02 00:00:00\n")
@@ -42,6 +43,7 @@ def test_bad_value_fails_the_load(spark, tmp_path):
 
 
 def test_wrong_field_count_fails_the_load(spark, tmp_path):
+    # A made-up file whose second row deliberately lacks a field.
     path = tmp_path / "short"
     path.mkdir()
     (path / "part.tsv").write_text("1\ta\n2\n")
