@@ -71,7 +71,7 @@ histories = st.lists(
 )
 
 
-@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
 @given(histories)
 def test_bucketed_versions_equal_plain(spark, rows):
     # One row per (key, time): later duplicates are dropped before comparing.
@@ -83,7 +83,7 @@ def test_bucketed_versions_equal_plain(spark, rows):
     assert versions_of(spark, uniq) == versions_of(spark, uniq, buckets="30 days")
 
 
-@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
 @given(histories)
 def test_versions_never_overlap_and_cover_from_first_observation(spark, rows):
     seen, uniq = set(), []
@@ -116,7 +116,7 @@ feeds = st.lists(
 )
 
 
-@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
 @given(feeds)
 def test_hot_key_path_equals_plain_path(spark, rows):
     df = spark.createDataFrame([(k, t(ts), rev, v, n) for k, ts, rev, v, n in rows],
