@@ -26,3 +26,10 @@ def whole_days_between(start: Column, end: Column) -> Column:
 def time_bucket(ts: Column, width_micros: int) -> Column:
     """Index of the fixed-width time bucket holding ``ts``."""
     return F.floor(epoch_micros(ts) / F.lit(width_micros)).cast("long")
+
+
+def ntz_literal(value) -> Column:
+    """A ``timestamp_ntz`` literal of a naive ``datetime`` (or ISO text), independent of the
+    session and process time zones."""
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")

@@ -10,6 +10,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from entwine.functions.timecols import ntz_literal
+
 # The value of a default that means "the load time".
 LOAD_TIME = object()
 
@@ -36,7 +38,7 @@ def apply_defaults(df: DataFrame, defaults: Mapping[str, object], now: dt.dateti
     for col, value in defaults.items():
         if col in df.columns:
             continue
-        add[col] = F.lit(now).cast("timestamp_ntz") if value is LOAD_TIME else F.lit(value)
+        add[col] = ntz_literal(now) if value is LOAD_TIME else F.lit(value)
     return df.withColumns(add) if add else df
 
 

@@ -25,7 +25,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from entwine.functions.timecols import micros_between, time_bucket
+from entwine.functions.timecols import micros_between, ntz_literal, time_bucket
 
 
 def _col(c) -> Column:
@@ -387,14 +387,14 @@ def current(v: DataFrame, valid_to: str = "valid_to") -> DataFrame:
 
 def valid_at(t, valid_from: str = "valid_from", valid_to: str = "valid_to") -> Column:
     """True when a version ``[valid_from, valid_to)`` covers time ``t`` (open end allowed)."""
-    tcol = _col(t) if isinstance(t, (str, Column)) else F.lit(t)
+    tcol = _col(t) if isinstance(t, (str, Column)) else ntz_literal(t)
     return (F.col(valid_from) <= tcol) & (F.col(valid_to).isNull() | (tcol < F.col(valid_to)))
 
 
 def as_of(v: DataFrame, t, valid_from: str = "valid_from", valid_to: str = "valid_to") -> DataFrame:
     """Versions valid at a fixed moment ``t``: at most one per key."""
     if not isinstance(t, Column):
-        t = F.lit(t).cast("timestamp_ntz")
+        t = ntz_literal(t)
     return v.where((F.col(valid_from) <= t) & (F.col(valid_to).isNull() | (t < F.col(valid_to))))
 
 

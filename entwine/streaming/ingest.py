@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from entwine.functions.timecols import ntz_literal
 from entwine.session import list_subdirs, new_token
 
 BATCH = "batch_id"
@@ -121,9 +122,9 @@ def ingest_window(spark: SparkSession, source: DataFrame, observe: Callable[[Dat
     def in_window(c: Column) -> Column:
         cond = F.lit(True)
         if start is not None:
-            cond = cond & (c > F.lit(start).cast("timestamp_ntz"))
+            cond = cond & (c > ntz_literal(start))
         if end is not None:
-            cond = cond & (c <= F.lit(end).cast("timestamp_ntz"))
+            cond = cond & (c <= ntz_literal(end))
         return cond
 
     rows = source.where(in_window(F.col(ts)))
