@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -26,3 +26,14 @@ def stable_guid(key: Column, namespace: str = "entwine") -> Column:
         F.concat(variant, F.substring(h, 18, 3)),
         F.substring(h, 21, 12),
     )
+
+
+def assign_guid(df: DataFrame, col: str, key: str | list[str]) -> DataFrame:
+    """Give each row a GUID derived from ``key``, the same for the same key in every run.
+
+    Derived rather than random on purpose: a task rerun after a lost executor recomputes
+    exactly the same identifiers.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    basis = F.col(keys[0]) if len(keys) == 1 else F.to_json(F.struct(*keys))
+    return df.withColumn(col, stable_guid(basis))

@@ -18,17 +18,19 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Rule:
-    """A named rule: ``kind`` is ``check``, ``not_null`` or ``text_fit``.
+    """A named rule: ``kind`` is ``check``, ``not_null``, ``text_fit`` or ``type_fit``.
 
     ``test`` is SQL text or a Column. For ``check`` it is the predicate a row must
     not make FALSE; for ``not_null`` the column name; for ``text_fit`` the column
-    name with ``limit`` its maximum length in characters.
+    name with ``limit`` its maximum length in characters; for ``type_fit`` the
+    column name with ``limit`` the declared type (such as ``decimal(8,2)``), which
+    each non-NULL value must convert to without loss of range.
     """
 
     name: str
     kind: str
     test: object
-    limit: int | None = None
+    limit: int | str | None = None
 
     @property
     def label(self) -> str:
@@ -42,6 +44,9 @@ class Rule:
             return F.col(self.test).isNull()
         if self.kind == "text_fit":
             return F.coalesce(F.char_length(F.col(self.test)) > F.lit(self.limit), F.lit(False))
+        if self.kind == "type_fit":
+            value = F.col(self.test)
+            return value.isNotNull() & value.try_cast(self.limit).isNull()
         raise ValueError(f"unknown rule kind {self.kind}")
 
 
@@ -57,6 +62,12 @@ def text_fit(limits: dict[str, int]) -> list[Rule]:
     return [Rule(c, "text_fit", c, n) for c, n in limits.items()]
 
 
+def type_fit(types: dict[str, str]) -> list[Rule]:
+    """Values that do not fit their declared type: text that does not parse, numbers that
+    overflow the declared precision."""
+    return [Rule(c, "type_fit", c, t) for c, t in types.items()]
+
+
 def lower_bound(col: str, bound, strict: bool) -> Rule:
     op = ">" if strict else ">="
     return check(col, f"{col} {op} {bound}")

@@ -64,3 +64,10 @@ def test_employee_rules_move_with_the_clock(spark):
 def test_unique_counts_repeats_and_ignores_null(spark):
     df = spark.createDataFrame([("a",), ("a",), ("b",), (None,), (None,)], "rowguid string")
     assert sorted(tuple(r) for r in C.check_unique(df, ["rowguid"]).collect()) == [("a", 2)]
+
+
+def test_type_fit_flags_unparsable_text_and_overflow(spark):
+    df = spark.createDataFrame([(1, "12.5", "7"), (2, "abc", "123456789.1"), (3, None, "1")],
+                               "id int, amount string, weight string")
+    rules = C.type_fit({"amount": "decimal(8,2)", "weight": "decimal(8,2)"})
+    assert sorted(tuple(r) for r in C.find_violations(df, ["id"], rules).collect()) == [(2, "amount"), (2, "weight")]

@@ -80,3 +80,10 @@ def test_stable_guid_format_and_distinct(spark):
     assert len(set(guids)) == len(guids)
     again = [r.g for r in df.select(stable_guid(F.col("k")).alias("g")).collect()]
     assert again == guids
+
+
+def test_assign_guid_is_keyed(spark):
+    from entwine.functions.identifiers import assign_guid
+    df = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "k long, v string")
+    out = assign_guid(df, "rowguid", ["k", "v"]).collect()
+    assert out[0].rowguid == out[1].rowguid != out[2].rowguid
