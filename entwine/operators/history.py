@@ -12,10 +12,12 @@ and sorts once; the later windows reuse that partitioning and order. A key's
 history is never gathered into an array: the window streams each key's rows.
 
 ``track`` adds the protection against skew: keys holding more rows than a
-threshold are found by a grouped count and take another path, where copies are
-combined map-side and each key's timeline is cut into time buckets, so one key
-with a large share of all rows spreads over many tasks; bucket boundaries are
-stitched through one-row-per-(key, bucket) summaries.
+threshold are found on a seeded sample of the key column and take another path,
+where copies are combined map-side and each key's timeline is cut into time
+buckets, so one key with a large share of all rows spreads over many tasks;
+bucket boundaries are stitched through one-row-per-(key, bucket) summaries. The
+same bucket-and-summary technique serves ``carry_forward``, ``next_time`` and
+``overlapping_keys``.
 """
 
 from __future__ import annotations
