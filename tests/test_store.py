@@ -1,7 +1,10 @@
 import datetime as dt
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from entwine.operators import history
 from entwine.session import run_dir
 from entwine.sources.tables import read_written, write_table
 from entwine.streaming import ingest
@@ -45,3 +48,27 @@ def test_rewriting_a_table_leaves_one_copy(spark):
     write_table(df, root, "twice", "numbers")
     write_table(df, root, "twice", "numbers")
     assert read_written(spark, root, "twice", "numbers").count() == 5
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.integers(0, 3), st.integers(0, 50), st.sampled_from(["A", "B", None])),
+                min_size=1, max_size=25),
+       st.integers(1, 4), st.randoms(use_true_random=False))
+def test_any_batch_split_and_order_gives_the_same_history(spark, raw, n_batches, rnd):
+    seen, rows = set(), []
+    for k, d, v in raw:
+        if (k, d) not in seen:
+            seen.add((k, d))
+            rows.append((k, t(d), v))
+    rnd.shuffle(rows)
+    schema = "key long, ts timestamp_ntz, v string"
+    store = run_dir(spark, "split-test")
+    for b in range(n_batches):
+        part = rows[b::n_batches]
+        if part:
+            ingest.ingest_snapshot(spark, spark.createDataFrame(part, schema), observe, store, b + 1, ["key"], "ts")
+    stored = ingest.read_store(spark, store)
+    from_store = history.versions(history.observe(stored.drop("batch_id"), "key", "ts"), "key", "ts", ["v"])
+    whole = spark.createDataFrame(rows, schema)
+    direct = history.versions(history.observe(whole, "key", "ts"), "key", "ts", ["v"])
+    assert sorted(map(tuple, from_store.collect())) == sorted(map(tuple, direct.collect()))
