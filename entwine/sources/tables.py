@@ -36,7 +36,8 @@ def write_table(df: DataFrame, root: str, namespace: str, name: str) -> str:
     spark = df.sparkSession
     path = f"{table_path(root, namespace, name)}/{new_token()}"
     df.write.mode("errorifexists").parquet(path)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
+    # The namespace lives beside its tables, not in the session's default warehouse folder.
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{root.rstrip('/')}/{namespace}'")
     # Dropping an external table keeps its files; re-creating it picks up the new schema.
     spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{name}`")
     spark.sql(f"CREATE TABLE `{namespace}`.`{name}` USING parquet LOCATION '{path}'")
