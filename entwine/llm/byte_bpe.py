@@ -218,7 +218,8 @@ def encoder(spark: SparkSession, ranks_file: bytes):
         ids = pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, pa.py_buffer(b"".join(packed))])
         return pa.ListArray.from_arrays(pa.array(offsets), ids)
 
-    return encode
+    # Several columns may use the ids; this keeps Spark from encoding once for each.
+    return encode.asNondeterministic()
 
 
 def decoder(spark: SparkSession, ranks_file: bytes):
