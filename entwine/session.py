@@ -41,20 +41,19 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that must persist intermediate results (staging runs, observation stores,
-    stream checkpoints) write below it. On a local master with no setting, a fresh
-    folder under the system temporary directory is created and registered; on a
-    cluster the setting is required, because a machine-local folder is not visible
-    to the other executors.
+    checkpoints) write below it. Without that setting the session's own checkpoint
+    folder is used; on a local master that has none, a fresh folder under the system
+    temporary directory is registered. A cluster must name one, because a
+    machine-local folder is not visible to the other executors.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running write jobs")
         path = tempfile.mkdtemp(prefix="entwine-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(path)
     return path
 
 
