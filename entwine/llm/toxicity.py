@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entwine.session import shared_dir
@@ -29,13 +29,21 @@ STANDARD_ERRORS = 2.0
 GAP_WORDS = 50
 THRESHOLD = 0.7
 
+# A word also counts by its first letters, so that inflected and compound forms speak for each other.
+STEMS = (4, 6)
+# Word scores kept while one batch of texts is read.
+CACHED_WORDS = 500_000
+
 PASSAGES = "array<struct<start:int,end:int,strength:double>>"
 _WORD = re.compile(r"\w+")
 
 
 @dataclass
 class ToxicityModel:
-    """Scores of toxic words, the cost of a neutral word, and the scale of chance results."""
+    """Scores of toxic words and stems, the cost of a neutral word, and the scale of chance results.
+
+    A whole word is stored with a mark at its end, a stem without.
+    """
 
     words: dict[str, float] = field(default_factory=dict)
     gap: float = 1.0
@@ -43,10 +51,22 @@ class ToxicityModel:
     # Log-odds of a toxic document: offset, and weights of passage strength and of log length.
     weights: tuple[float, float, float] = (-4.0, 1.0, 0.0)
 
-    def passages(self, text: str) -> tuple[int, list[tuple[int, int, float]]]:
-        """Number of words, and all maximal passages as (first word, last word, strength)."""
+    def score(self, word: str) -> float:
+        """The highest score that a word has by itself or by a stem; 0 for a neutral one."""
+        get = self.words.get
+        return max(get(word + "$", 0.0), *(get(word[:n], 0.0) for n in STEMS if len(word) > n), 0.0)
+
+    def passages(self, text: str, known: dict[str, float]) -> tuple[int, list[tuple[int, int, float]]]:
+        """Number of words, and all maximal passages as (first word, last word, strength).
+
+        ``known`` keeps the scores of words met before.
+        """
         words = _WORD.findall(text.lower())
-        hits = [(i, self.words[w]) for i, w in enumerate(words) if w in self.words]
+        if len(known) > CACHED_WORDS:
+            known.clear()
+        for word in set(words).difference(known):
+            known[word] = self.score(word)
+        hits = [(i, score) for i, score in enumerate(map(known.__getitem__, words)) if score]
         return len(words), [(a, b, s * self.rate) for a, b, s in maximal_segments(hits, self.gap)]
 
     def probability(self, n_words: int, strengths: list[float]) -> float:
@@ -123,6 +143,11 @@ def _logistic(features: np.ndarray, labels: np.ndarray) -> tuple[float, float, f
     return tuple(float(v) for v in w)
 
 
+def _stems(words: Column, letters: int) -> Column:
+    """The first letters of all longer words."""
+    return F.transform(F.filter(words, lambda w: F.length(w) > letters), lambda w: F.substring(w, 1, letters))
+
+
 def learn(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> ToxicityModel:
     """Fit a model on at most ``sample_docs`` labelled documents that are not held out, chosen by a hash of the id.
 
@@ -144,8 +169,10 @@ def learn(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) ->
         sample.where(teaching).select("toxic", F.explode(F.split("text", "\n")).alias("line"))
         .groupBy("line").agg(F.min("toxic").alias("toxic"))
     )
-    words = lines.select("toxic", F.explode(F.array_distinct(
-        F.split(F.lower("line"), r"[^\p{L}\p{N}_]+"))).alias("word")).where("word <> ''")
+    whole = F.filter(F.split(F.lower("line"), r"[^\p{L}\p{N}_]+"), lambda w: w != "")
+    units = F.array_distinct(F.concat(F.transform(whole, lambda w: F.concat(w, F.lit("$"))),
+                                      *(_stems(whole, n) for n in STEMS)))
+    words = lines.select("toxic", F.explode(units).alias("word"))
     counts = words.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
     counts = counts.checkpoint()
     sums = counts.agg(F.sum("toxic"), F.sum("clean"), F.count("*")).first()
@@ -178,9 +205,9 @@ def found_passages(model: ToxicityModel):
 
     @F.arrow_udf(f"struct<n_words:int,score:double,passages:{PASSAGES}>")
     def find(texts: pa.Array) -> pa.Array:
-        model, rows = shared.value, []
+        model, known, rows = shared.value, {}, []
         for text in texts:
-            n, passages = model.passages(text.as_py() or "")
+            n, passages = model.passages(text.as_py() or "", known)
             rows.append({"n_words": n, "score": model.probability(n, [s for _, _, s in passages]),
                          "passages": [{"start": a, "end": b, "strength": s} for a, b, s in passages]})
         passage = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("strength", pa.float64())])
