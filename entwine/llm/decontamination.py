@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -155,6 +156,16 @@ def _blocks(benchmark: DataFrame, item: str, text: str) -> list[list]:
     return [rows.where(part == i).collect() for i in range(n)]
 
 
+def _search(shared: Broadcast, entry: pa.DataType):
+    """The search for one block of passages, as a function of a batch of texts."""
+    def search(texts: pa.Array) -> pa.Array:
+        index = shared.value
+        return pa.array([[{"item_id": index.ids[i], "start": a, "end": b, "edits": e}
+                          for i, a, b, e in index.find(t.as_py() or "")] for t in texts], pa.list_(entry))
+
+    return search
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame, item: str = "item_id", text: str = "text",
                   passage: str = "text") -> DataFrame:
     """Add ``passages`` to every row: ``array<struct<item_id, start, end, edits>>``, empty where nothing is found.
@@ -171,16 +182,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, item: str = "item_id",
     columns = []
     for block in _blocks(benchmark, item, passage):
         folds = [(r[0], folded(r[1])[0]) for r in block]
-        folds = [(i, codes[codes[0] == 32:len(codes) - (codes[-1] == 32)]) for i, codes in folds]
+        folds = [(i, codes[:-1] if codes[-1:] == 32 else codes) for i, codes in folds]  # no blank at the end
         folds = [(i, codes) for i, codes in folds if len(codes) >= Q]
         shared = context.broadcast(Passages([i for i, _ in folds], [c for _, c in folds]))
-
-        def search(texts: pa.Array, shared=shared) -> pa.Array:
-            index = shared.value
-            return pa.array([[{"item_id": index.ids[i], "start": a, "end": b, "edits": e}
-                              for i, a, b, e in index.find(t.as_py() or "")] for t in texts], pa.list_(entry))
-
-        columns.append(F.arrow_udf(search, ddl)(F.col(text)))
+        columns.append(F.arrow_udf(_search(shared, entry), ddl)(F.col(text)))
     return docs.withColumn("passages", F.concat(*columns) if columns else F.array().cast(ddl))
 
 
