@@ -1,10 +1,9 @@
 """Removal of lines that repeat an earlier line of the corpus, exactly or nearly.
 
 Lines are sets of word shingles. Two lines match when their Jaccard similarity reaches four fifths. Lines that
-similar share one of the first few tokens of any common order, so only those prefixes are compared; the commonest
-tokens come last in the order, which keeps them out of the prefixes. The lengths of two lines, and where in them the
-shared token stands, rule out most other pairs before the sets are compared. Everything is made of built-in
-DataFrame operations.
+similar share one of the first few tokens of any common order, so only those prefixes are compared, and of them only
+tokens that occur in several lines. The sizes of two lines, and where in them the shared token stands, rule out most
+other pairs before the sets are compared. Everything is made of built-in DataFrame operations.
 """
 
 from __future__ import annotations
@@ -19,22 +18,21 @@ from entwine.sources.extracts import read_table
 SHINGLE_WORDS = 5
 # Similarity at least 4/5, kept as whole numbers so that no rounding decides.
 PART, WHOLE = 4, 5
-# Commonest shingles moved to the end of the token order, and how many a frequency sketch tracks to find them.
-COMMON_TOKENS, TRACKED_TOKENS = 200, 20_000
 # Tables of at most so many rows, of two numbers and a short list each, are joined by broadcast.
 BROADCAST_ROWS = 1_000_000
 
 
 def line_words(line: Column) -> Column:
-    return F.filter(F.split(F.lower(line), r"\s+"), lambda w: w != "")
+    """Hashes of a line's words in lower case."""
+    return F.transform(F.filter(F.split(F.lower(line), " "), lambda w: F.trim(w) != ""), lambda w: F.xxhash64(w))
 
 
 def shingles(words: Column) -> Column:
-    """Distinct shingle hashes of a list of words; none for fewer words than a shingle has."""
-    last = lambda w: F.size(w) - SHINGLE_WORDS + 1
-    return bind(words, lambda w: F.when(last(w) < 1, F.array().cast("array<bigint>")).otherwise(F.array_distinct(
-        F.transform(F.sequence(F.lit(1), F.greatest(last(w), F.lit(1))),
-                    lambda i: F.xxhash64(F.slice(w, i, SHINGLE_WORDS))))))
+    """Distinct shingles of a list of word hashes, in one order for all lines; none for fewer words than one has."""
+    return bind(words, lambda w: F.when(
+        F.size(w) < SHINGLE_WORDS, F.array().cast("array<bigint>")).otherwise(F.sort_array(F.array_distinct(F.transform(
+            F.sequence(F.lit(0), F.greatest(F.size(w) - SHINGLE_WORDS, F.lit(0))),
+            lambda i: F.xxhash64(*(F.get(w, i + n) for n in range(SHINGLE_WORDS))))))))
 
 
 def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -54,48 +52,39 @@ def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
     )
 
 
-def _ordered(lines: DataFrame) -> DataFrame:
-    """Put each line's tokens in one common order: rare ones by hash, then the corpus's commonest."""
-    top = lines.select(F.explode("tokens").alias("token")).agg(
-        F.expr(f"approx_top_k(token, {COMMON_TOKENS}, {TRACKED_TOKENS})")).first()[0]
-    common = [row[0] for row in sorted(top or [], key=lambda r: (r[1], r[0])) if row[1] > 1]
-    if not common:
-        return lines.withColumn("tokens", F.sort_array("tokens"))
-    known = F.array(*map(F.lit, common))
-    return lines.withColumn("tokens", bind(F.col("tokens"), lambda t: F.concat(
-        F.sort_array(F.array_except(t, known)), F.array_intersect(known, t))))
-
-
 def _small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
 def near_repeats(lines: DataFrame) -> DataFrame:
     """Hashes of all lines with a similar line of other words at an earlier place."""
-    size = F.size("tokens")
     prefix = bind(F.col("tokens"), lambda t: F.slice(t, 1, F.size(t) - F.ceil(F.size(t) * PART / WHOLE).cast("int") + 1))
     # Tokens that only one line has in its prefix, nearly all of them, lead to no pair.
     shared = (
         lines.select("hash", F.explode(prefix).alias("token")).groupBy("token")
         .agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a <> b").select("token").checkpoint()
     )
-    rows = (
+    # One row for each different line that shares a token, however often it occurs.
+    told = (
         lines.select("*", F.posexplode(prefix).alias("at", "token")).join(_small(shared), "token")
-        .groupBy("token", "hash").agg(F.min("place").alias("place"), F.first("at").alias("at"),
-                                      F.first("tokens").alias("tokens"))
-        .withColumn("size", size).checkpoint()
+        .groupBy("hash").agg(F.min("place").alias("place"), F.first("tokens").alias("tokens"),
+                             F.collect_set(F.struct("token", "at")).alias("shared")).checkpoint()
     )
+    rows = told.select("hash", "place", F.size("tokens").alias("size"), F.explode("shared").alias("s")) \
+        .select("hash", "place", "size", "s.*")
     x, y = rows.alias("x"), rows.alias("y")
     sizes = F.col("x.size") + F.col("y.size")
-    most = F.least("x.at", "y.at") + 1 + F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at")) - 1
-    enough = lambda common: common * (PART + WHOLE) >= sizes * PART
-    match = (
+    enough = lambda common, sizes: common * (PART + WHOLE) >= sizes * PART
+    # Tokens before the shared one, itself, and tokens after it.
+    most = F.least("x.at", "y.at") + F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at"))
+    pairs = x.join(y, (
         (F.col("x.token") == F.col("y.token")) & (F.col("y.place") < F.col("x.place"))
         & (F.col("x.size") * WHOLE >= F.col("y.size") * PART) & (F.col("y.size") * WHOLE >= F.col("x.size") * PART)
-        & enough(most) & enough(F.size(F.array_intersect("x.tokens", "y.tokens")))
-    )
-    # A row is settled by its first match, so groups of similar lines never become lists of pairs.
-    return x.join(y, match, "left_semi").select("hash").distinct()
+        & enough(most, sizes))).select(F.col("x.hash").alias("later"), F.col("y.hash").alias("earlier")).distinct()
+    tokens = lambda name: told.select(F.col("hash").alias(name), F.col("tokens").alias(f"{name}_tokens"))
+    common = F.size(F.array_intersect("later_tokens", "earlier_tokens"))
+    return pairs.join(tokens("later"), "later").join(tokens("earlier"), "earlier").where(
+        enough(common, F.size("later_tokens") + F.size("earlier_tokens"))).select(F.col("later").alias("hash")).distinct()
 
 
 def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -106,7 +95,7 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     alike, with their other columns; an existing ``removed_lines`` is replaced.
     """
     shared_dir(docs.sparkSession)
-    lines = _ordered(_lines(docs, key, text))
+    lines = _lines(docs, key, text)
     firsts = lines.groupBy("hash").agg(F.min("place").alias("place"))
     kept = (
         firsts.join(near_repeats(lines), "hash", "left_anti")
