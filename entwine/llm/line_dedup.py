@@ -1,9 +1,10 @@
 """Removal of lines that repeat an earlier line of the corpus, exactly or nearly.
 
 Lines are sets of word shingles. Two lines match when their Jaccard similarity reaches four fifths. Lines that
-similar share one of the first few tokens of any common order, so only those prefixes are compared, and of them only
-tokens that occur in several lines. The sizes of two lines, and where in them the shared token stands, rule out most
-other pairs before the sets are compared. Everything is made of built-in DataFrame operations.
+similar share one of the first few tokens of any common order. A first pass, in order of hashes, leaves the few lines
+that share such a token at all. Their tokens are counted and ordered again, rare ones first, so that lines that differ
+in a few words no longer meet over what they have in common. The sizes of two lines, and where in them the shared token
+stands, rule out most other pairs before the sets are compared. Everything is made of built-in DataFrame operations.
 """
 
 from __future__ import annotations
@@ -56,35 +57,60 @@ def _small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
-def near_repeats(lines: DataFrame) -> DataFrame:
-    """Hashes of all lines with a similar line of other words at an earlier place."""
-    prefix = bind(F.col("tokens"), lambda t: F.slice(t, 1, F.size(t) - F.ceil(F.size(t) * PART / WHOLE).cast("int") + 1))
-    # Tokens that only one line has in its prefix, nearly all of them, lead to no pair.
+def _prefix(tokens: Column) -> Column:
+    """The first tokens of an ordered set, one of which every similar set has among its own."""
+    return bind(tokens, lambda t: F.slice(t, 1, F.size(t) - F.ceil(F.size(t) * PART / WHOLE).cast("int") + 1))
+
+
+def _enough(common: Column, sizes: Column) -> Column:
+    """Whether two sets of together ``sizes`` tokens are similar with ``common`` tokens shared."""
+    return common * (PART + WHOLE) >= sizes * PART
+
+
+def _sharing(lines: DataFrame) -> DataFrame:
+    """Each different line whose prefix shares a token with another line's, once, at its first place."""
     shared = (
-        lines.select("hash", F.explode(prefix).alias("token")).groupBy("token")
+        lines.select("hash", F.explode(_prefix(F.col("tokens"))).alias("token")).groupBy("token")
         .agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a <> b").select("token").checkpoint()
     )
-    # One row for each different line that shares a token, however often it occurs.
-    told = (
-        lines.select("*", F.posexplode(prefix).alias("at", "token")).join(_small(shared), "token")
-        .groupBy("hash").agg(F.min("place").alias("place"), F.first("tokens").alias("tokens"),
-                             F.collect_set(F.struct("token", "at")).alias("shared")).checkpoint()
+    return (
+        lines.select("*", F.explode(_prefix(F.col("tokens"))).alias("token")).join(_small(shared), "token")
+        .groupBy("hash").agg(F.min("place").alias("place"), F.first("tokens").alias("tokens")).checkpoint()
     )
-    rows = told.select("hash", "place", F.size("tokens").alias("size"), F.explode("shared").alias("s")) \
-        .select("hash", "place", "size", "s.*")
-    x, y = rows.alias("x"), rows.alias("y")
-    sizes = F.col("x.size") + F.col("y.size")
-    enough = lambda common, sizes: common * (PART + WHOLE) >= sizes * PART
+
+
+def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Hashes of the later lines of all similar pairs (later, earlier)."""
+    tokens = lambda name: sets.select(F.col("hash").alias(name), F.col("tokens").alias(f"{name}_tokens"))
+    return pairs.join(tokens("later"), "later").join(tokens("earlier"), "earlier").where(_enough(
+        F.size(F.array_intersect("later_tokens", "earlier_tokens")),
+        F.size("later_tokens") + F.size("earlier_tokens"))).select(F.col("later").alias("hash")).distinct()
+
+
+def near_repeats(lines: DataFrame) -> DataFrame:
+    """Hashes of all lines with a similar line of other words at an earlier place."""
+    sets = _sharing(lines)
+    each = sets.select("hash", "place", F.explode("tokens").alias("token"))
+    ranked = each.join(each.groupBy("token").agg(F.count("*").alias("n")), "token").groupBy("hash").agg(
+        F.first("place").alias("place"), F.sort_array(F.collect_list(F.struct("n", "token"))).alias("ranked"))
+    rows = ranked.select("hash", "place", F.size("ranked").alias("size"),
+                         F.posexplode(_prefix(F.col("ranked"))).alias("at", "t")).where("t.n > 1")
+    rows = rows.select("hash", "place", "size", "at", "t.token").checkpoint()
+
+    # The first line with a token settles most of the others, also in large groups of similar lines.
+    first = rows.groupBy("token").agg(F.min(F.struct("place", "hash")).alias("first"))
+    leaders = rows.join(first, "token").select(F.col("hash").alias("later"), F.col("first.hash").alias("earlier"))
+    settled = _verified(leaders.where("later <> earlier").distinct(), sets).checkpoint()
+
+    x, y = rows.join(settled, "hash", "left_anti").alias("x"), rows.alias("y")
     # Tokens before the shared one, itself, and tokens after it.
     most = F.least("x.at", "y.at") + F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at"))
     pairs = x.join(y, (
         (F.col("x.token") == F.col("y.token")) & (F.col("y.place") < F.col("x.place"))
         & (F.col("x.size") * WHOLE >= F.col("y.size") * PART) & (F.col("y.size") * WHOLE >= F.col("x.size") * PART)
-        & enough(most, sizes))).select(F.col("x.hash").alias("later"), F.col("y.hash").alias("earlier")).distinct()
-    tokens = lambda name: told.select(F.col("hash").alias(name), F.col("tokens").alias(f"{name}_tokens"))
-    common = F.size(F.array_intersect("later_tokens", "earlier_tokens"))
-    return pairs.join(tokens("later"), "later").join(tokens("earlier"), "earlier").where(
-        enough(common, F.size("later_tokens") + F.size("earlier_tokens"))).select(F.col("later").alias("hash")).distinct()
+        & _enough(most, F.col("x.size") + F.col("y.size"))))
+    pairs = pairs.select(F.col("x.hash").alias("later"), F.col("y.hash").alias("earlier")).distinct()
+    return settled.union(_verified(pairs, sets))
 
 
 def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
