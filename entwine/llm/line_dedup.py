@@ -2,8 +2,8 @@
 
 Lines are sets of word shingles. Two lines match when their Jaccard similarity reaches four fifths. Lines that
 similar share one of the first few tokens of any common order. A first pass, in order of hashes, leaves the few lines
-that share such a token at all. Their tokens are counted and ordered again, rare ones first, so that lines that differ
-in a few words no longer meet over what they have in common. The sizes of two lines, and where in them the shared token
+that share such a token at all. Where many lines share one, their tokens are counted and ordered again, rare ones first,
+so that lines that differ in a few words no longer meet over what they have in common. The sizes of two lines, and where in them the shared token
 stands, rule out most other pairs before the sets are compared. Everything is made of built-in DataFrame operations.
 """
 
@@ -19,6 +19,8 @@ from entwine.sources.extracts import read_table
 SHINGLE_WORDS = 5
 # Similarity at least 4/5, kept as whole numbers so that no rounding decides.
 PART, WHOLE = 4, 5
+# Lines that may meet over one token before they are compared in order of rarity instead; both ways find every pair.
+MEETING_LINES = 20
 # Tables of at most so many rows, of two numbers and a short list each, are joined by broadcast.
 BROADCAST_ROWS = 1_000_000
 
@@ -68,17 +70,37 @@ def _enough(common: Column, sizes: Column) -> Column:
 
 
 def _sharing(lines: DataFrame) -> DataFrame:
-    """Each different line whose prefix shares a token with another line's, once, at its first place."""
+    """Each different line whose prefix shares a token with another line's, once, at its first place.
+
+    ``tokens`` are cut to 32 bits here, which is enough to compare two sets. ``met`` are the shared tokens of few lines
+    and where they stand; ``crowded`` tells whether there are others.
+    """
+    low = F.lit(0xFFFFFFFF)
+    line = F.col("hash").bitwiseAND(low)
     shared = (
-        lines.select("hash", F.explode(_prefix(F.col("tokens"))).alias("token")).groupBy("token")
-        .agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a <> b").select("token").checkpoint()
+        lines.select(line.alias("line"), F.explode(_prefix(F.col("tokens"))).alias("token")).groupBy("token")
+        .agg(F.min("line").alias("a"), F.max("line").alias("b"), F.count("*").alias("n")).where("a <> b")
+        .select("token", (F.col("n") > MEETING_LINES).alias("crowd")).checkpoint()
     )
+    short = F.transform("tokens", lambda t: (t.bitwiseAND(low) - (1 << 31)).cast("int"))
     return (
-        lines.select("*", F.explode(_prefix(F.col("tokens"))).alias("token")).join(_small(shared), "token")
-        .groupBy("hash").agg(F.min("place").alias("place"), F.first("tokens").alias("tokens")).checkpoint()
+        lines.select("hash", "place", short.alias("tokens"), F.posexplode(_prefix(F.col("tokens"))).alias("at", "token"))
+        .join(_small(shared), "token").groupBy("hash").agg(
+            F.min("place").alias("place"), F.first("tokens").alias("tokens"), F.max("crowd").alias("crowded"),
+            F.collect_set(F.when(~F.col("crowd"), F.struct("token", "at"))).alias("met")).checkpoint()
     )
 
 
+def _by_rarity(sets: DataFrame) -> DataFrame:
+    """Prefix tokens of the crowded lines, in order of how many of them hold each token."""
+    each = sets.where("crowded").select("hash", F.explode("tokens").alias("token"))
+    counts = each.groupBy("token").agg(F.count("*").alias("n")).where("n > 1")
+    ranked = each.join(counts, "token", "left").groupBy("hash").agg(
+        F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "token"))).alias("ranked"))
+    return ranked.select("hash", F.posexplode(_prefix(F.col("ranked"))).alias("at", "t")).where("t.n > 1").select(
+        "hash", F.lit(True).alias("rare"), F.col("t.token").cast("long").alias("token"), "at")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Hashes of the later lines of all similar pairs (later, earlier)."""
     tokens = lambda name: sets.select(F.col("hash").alias(name), F.col("tokens").alias(f"{name}_tokens"))
@@ -90,23 +112,20 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def near_repeats(lines: DataFrame) -> DataFrame:
     """Hashes of all lines with a similar line of other words at an earlier place."""
     sets = _sharing(lines)
-    each = sets.select("hash", "place", F.explode("tokens").alias("token"))
-    ranked = each.join(each.groupBy("token").agg(F.count("*").alias("n")), "token").groupBy("hash").agg(
-        F.first("place").alias("place"), F.sort_array(F.collect_list(F.struct("n", "token"))).alias("ranked"))
-    rows = ranked.select("hash", "place", F.size("ranked").alias("size"),
-                         F.posexplode(_prefix(F.col("ranked"))).alias("at", "t")).where("t.n > 1")
-    rows = rows.select("hash", "place", "size", "at", "t.token").checkpoint()
+    few = sets.select("hash", F.explode("met").alias("m")).select("hash", F.lit(False).alias("rare"), "m.*")
+    rows = few.unionByName(_by_rarity(sets)).join(
+        sets.select("hash", "place", F.size("tokens").alias("size")), "hash").checkpoint()
 
     # The first line with a token settles most of the others, also in large groups of similar lines.
-    first = rows.groupBy("token").agg(F.min(F.struct("place", "hash")).alias("first"))
-    leaders = rows.join(first, "token").select(F.col("hash").alias("later"), F.col("first.hash").alias("earlier"))
+    first = rows.groupBy("rare", "token").agg(F.min(F.struct("place", "hash")).alias("first"))
+    leaders = rows.join(first, ["rare", "token"]).select(F.col("hash").alias("later"), F.col("first.hash").alias("earlier"))
     settled = _verified(leaders.where("later <> earlier").distinct(), sets).checkpoint()
 
     x, y = rows.join(settled, "hash", "left_anti").alias("x"), rows.alias("y")
     # Tokens before the shared one, itself, and tokens after it.
     most = F.least("x.at", "y.at") + F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at"))
     pairs = x.join(y, (
-        (F.col("x.token") == F.col("y.token")) & (F.col("y.place") < F.col("x.place"))
+        (F.col("x.token") == F.col("y.token")) & (F.col("x.rare") == F.col("y.rare")) & (F.col("y.place") < F.col("x.place"))
         & (F.col("x.size") * WHOLE >= F.col("y.size") * PART) & (F.col("y.size") * WHOLE >= F.col("x.size") * PART)
         & _enough(most, F.col("x.size") + F.col("y.size"))))
     pairs = pairs.select(F.col("x.hash").alias("later"), F.col("y.hash").alias("earlier")).distinct()
