@@ -84,9 +84,10 @@ def _sharing(lines: DataFrame) -> DataFrame:
     )
     short = F.transform("tokens", lambda t: (t.bitwiseAND(low) - (1 << 31)).cast("int"))
     return (
-        lines.select("hash", "place", short.alias("tokens"), F.posexplode(_prefix(F.col("tokens"))).alias("at", "token"))
+        lines.select("hash", "place", short.alias("short"), _prefix(F.col("tokens")).alias("prefix"))
+        .select("hash", "place", "short", F.posexplode("prefix").alias("at", "token"))
         .join(_small(shared), "token").groupBy("hash").agg(
-            F.min("place").alias("place"), F.first("tokens").alias("tokens"), F.max("crowd").alias("crowded"),
+            F.min("place").alias("place"), F.first("short").alias("tokens"), F.max("crowd").alias("crowded"),
             F.collect_set(F.when(~F.col("crowd"), F.struct("token", "at"))).alias("met")).checkpoint()
     )
 
@@ -116,10 +117,11 @@ def near_repeats(lines: DataFrame) -> DataFrame:
     rows = few.unionByName(_by_rarity(sets)).join(
         sets.select("hash", "place", F.size("tokens").alias("size")), "hash").checkpoint()
 
-    # The first line with a token settles most of the others, also in large groups of similar lines.
+    # The earliest line that a line meets settles it in most cases, also in large groups of similar lines.
     first = rows.groupBy("rare", "token").agg(F.min(F.struct("place", "hash")).alias("first"))
-    leaders = rows.join(first, ["rare", "token"]).select(F.col("hash").alias("later"), F.col("first.hash").alias("earlier"))
-    settled = _verified(leaders.where("later <> earlier").distinct(), sets).checkpoint()
+    leaders = rows.join(first, ["rare", "token"]).groupBy(F.col("hash").alias("later")).agg(
+        F.min("first").alias("first")).select("later", F.col("first.hash").alias("earlier"))
+    settled = _verified(leaders.where("later <> earlier"), sets).checkpoint()
 
     x, y = rows.join(settled, "hash", "left_anti").alias("x"), rows.alias("y")
     # Tokens before the shared one, itself, and tokens after it.
