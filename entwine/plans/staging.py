@@ -35,9 +35,12 @@ def prepare(table: str, df: DataFrame) -> DataFrame:
 
 def stage(spark: SparkSession, source_dir: str, tables: list[str], system: str = DEFAULT_SYSTEM,
           now: dt.datetime = DEFAULT_NOW, root: str | None = None,
-          sizes: dict[str, int] | None = None) -> tuple[DataFrame, dict[str, str]]:
+          sizes: dict[str, int] | None = None, each_alone: bool = False) -> tuple[DataFrame, dict[str, str]]:
     """Validate and stage ``tables``; returns per-rule counts and the staged names written.
 
+    Every rule of every table is evaluated before anything is written. One broken rule refuses the whole run, or
+    with ``each_alone`` only its own table.
+
     One aggregate per table yields every rule count and the row count. The counts
     are small (one row per rule), so they are brought to the driver to decide
     whether to write; each table's data never is. ``sizes``, when given, receives
@@ -45,7 +48,7 @@ def stage(spark: SparkSession, source_dir: str, tables: list[str], system: str =
     """
     root = root or run_dir(spark, "staging")
     rows = []
-    written = {}
+    clean = {}
     for t in tables:
         df = read_extract(spark, source_dir, t)
         rules = all_rules(t, now)
@@ -55,9 +58,12 @@ def stage(spark: SparkSession, source_dir: str, tables: list[str], system: str =
         counts = [(t, r["rule"], int(r["violations"])) for r in found if r["rule"] is not None]
         rows += counts
         if all(v == 0 for _, _, v in counts):
-            name = staged_name(system, t)
-            write_table(prepare(t, df), root, STAGING_NAMESPACE, name)
-            written[t] = name
+            clean[t] = df
+    written = {}
+    if each_alone or len(clean) == len(tables):
+        for t, df in clean.items():
+            written[t] = staged_name(system, t)
+            write_table(prepare(t, df), root, STAGING_NAMESPACE, written[t])
     result = spark.createDataFrame(rows, "table_name string, rule string, violations bigint")
     return result, written
 
@@ -104,7 +110,7 @@ def seed_staging(spark: SparkSession, source_dir: str, system: str = DEFAULT_SYS
     One row per extract: staged name, rows, total violations and whether it was written.
     """
     sizes: dict[str, int] = {}
-    counts, written = stage(spark, source_dir, list(EXTRACTS), system=system, sizes=sizes)
+    counts, written = stage(spark, source_dir, list(EXTRACTS), system=system, sizes=sizes, each_alone=True)
     per_table = counts.groupBy("table_name").agg(F.sum("violations").alias("violations"))
     size_df = spark.createDataFrame([(t, staged_name(system, t), sizes[t]) for t in EXTRACTS],
                                     "table_name string, staged_table string, rows bigint")

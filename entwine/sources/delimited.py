@@ -65,6 +65,8 @@ def load_delimited(spark: SparkSession, path: str, schema: StructType, encoding:
         .option("mode", "FAILFAST")
         .option("multiLine", str(multiline).lower())
         .option("nullValue", _NULL_MARK)
+        # Without it, the reader takes the first line end it meets, also one inside a text, for all of them.
+        .option("lineSep", "\n")
         .option("encoding", encoding)
         .csv(path)
     )

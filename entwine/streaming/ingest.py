@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from entwine.functions.timecols import ntz_literal
-from entwine.session import list_subdirs, new_token
+from entwine.session import list_subdirs, new_token, path_exists
 
 BATCH = "batch_id"
 ATTEMPT = "attempt"
@@ -41,7 +41,8 @@ def batch_path(store: str, batch_id: int) -> str:
 def latest_attempts(spark: SparkSession, store: str, before_batch: int | None = None) -> list[str]:
     """Folders of each batch's latest attempt (optionally only batches before ``before_batch``).
 
-    Found by listing folder names, one per batch and attempt, so no data is read.
+    Found by listing folder names, one per batch and attempt, so no data is read. Attempts that did not finish lack
+    the writer's success mark and are passed over, so a failed rerun leaves the earlier rows in place.
     """
     paths = []
     for b in list_subdirs(spark, store):
@@ -50,9 +51,11 @@ def latest_attempts(spark: SparkSession, store: str, before_batch: int | None =
         batch = int(b.split("=", 1)[1])
         if before_batch is not None and batch >= before_batch:
             continue
-        attempts = sorted(a for a in list_subdirs(spark, f"{store.rstrip('/')}/{b}") if a.startswith(f"{ATTEMPT}="))
-        if attempts:
-            paths.append(f"{store.rstrip('/')}/{b}/{attempts[-1]}")
+        folder = f"{store.rstrip('/')}/{b}"
+        attempts = sorted((a for a in list_subdirs(spark, folder) if a.startswith(f"{ATTEMPT}=")), reverse=True)
+        done = next((a for a in attempts if path_exists(spark, f"{folder}/{a}/_SUCCESS")), None)
+        if done:
+            paths.append(f"{folder}/{done}")
     return paths
 
 

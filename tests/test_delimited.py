@@ -51,3 +51,11 @@ def test_wrong_field_count_fails_the_load(spark, tmp_path):
     with pytest.raises(Exception):
         df.collect()
     assert os.path.isdir(str(path))
+
+
+def test_line_ends_inside_text_stay_as_they_are(spark, tmp_path):
+    # Made-up texts with every kind of line end, in the first record too.
+    df = spark.createDataFrame([(1, "a\rb"), (2, "a\r\nb"), (3, "a\nb")], "id bigint, a string").coalesce(1)
+    delimited.write_delimited(df, str(tmp_path / "out"))
+    back = delimited.load_delimited(spark, str(tmp_path / "out"), df.schema)
+    assert sorted(map(tuple, back.collect())) == [(1, "a\rb"), (2, "a\r\nb"), (3, "a\nb")]

@@ -72,3 +72,13 @@ def test_any_batch_split_and_order_gives_the_same_history(spark, raw, n_batches,
     whole = spark.createDataFrame(rows, schema)
     direct = history.versions(history.observe(whole, "key", "ts"), "key", "ts", ["v"])
     assert sorted(map(tuple, from_store.collect())) == sorted(map(tuple, direct.collect()))
+
+
+def test_unfinished_rerun_leaves_earlier_rows(spark):
+    store = run_dir(spark, "unfinished-test")
+    snap = spark.createDataFrame([(1, t(1), "A")], "key long, ts timestamp_ntz, v string")
+    ingest.ingest_snapshot(spark, snap, observe, store, 1, ["key"], "ts")
+    # A rerun that stopped half way leaves a folder with an empty part file and no success mark.
+    stopped = snap.limit(0).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    stopped.parquet(ingest.batch_path(store, 1))
+    assert rows(ingest.read_store(spark, store)) == [(1, t(1), "A", 1)]
