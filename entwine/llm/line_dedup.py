@@ -124,8 +124,8 @@ def near_repeats(lines: DataFrame) -> DataFrame:
     settled = _verified(leaders.where("later <> earlier"), sets).checkpoint()
 
     x, y = rows.join(settled, "hash", "left_anti").alias("x"), rows.alias("y")
-    # Tokens before the shared one, itself, and tokens after it.
-    most = F.least("x.at", "y.at") + F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at"))
+    # A pair counts at the first token it shares; only that one and those after it can be common.
+    most = F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at"))
     pairs = x.join(y, (
         (F.col("x.token") == F.col("y.token")) & (F.col("x.rare") == F.col("y.rare")) & (F.col("y.place") < F.col("x.place"))
         & (F.col("x.size") * WHOLE >= F.col("y.size") * PART) & (F.col("y.size") * WHOLE >= F.col("x.size") * PART)
