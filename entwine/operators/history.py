@@ -5,19 +5,12 @@ An *observation* is what a source said about one key at one effective time. A
 tracked values differ from the previous observation's; it is valid over
 ``[valid_from, valid_to)``, with ``valid_to`` NULL for the open, latest version.
 
-For ordinary keys every step is a window over the entity key ordered by
-effective time. Observation selection, change detection and version closing
-share one window specification, so Spark shuffles the input once (on the key)
-and sorts once; the later windows reuse that partitioning and order. A key's
-history is never gathered into an array: the window streams each key's rows.
-
-``track`` adds the protection against skew: keys holding more rows than a
-threshold are found on a seeded sample of the key column and take another path,
-where copies are combined map-side and each key's timeline is cut into time
-buckets, so one key with a large share of all rows spreads over many tasks;
-bucket boundaries are stitched through one-row-per-(key, bucket) summaries. The
-same bucket-and-summary technique serves ``carry_forward``, ``next_time`` and
-``overlapping_keys``.
+``observe`` and ``versions`` are windows over the entity key ordered by effective
+time and share one shuffle; they suit keys with short histories. ``track``, which
+the model uses, holds when one key has a large share of all rows: copies are
+combined before the shuffle and each key's timeline is cut into time buckets that
+separate tasks work on. ``carry_forward``, ``next_time`` and ``overlapping_keys``
+cut timelines in the same way.
 """
 
 from __future__ import annotations
@@ -27,7 +20,10 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from entwine.functions.timecols import micros_between, ntz_literal, time_bucket
+from entwine.functions.timecols import ntz_literal, time_bucket
+
+# Time span of one key that one task looks at. Extracts timed to the second have at most 86,400 observations in it.
+BUCKET_WIDTH = "1 day"
 
 
 def _col(c) -> Column:
@@ -142,72 +138,49 @@ def versions_bucketed(
     key: str,
     ts: str,
     tracked: Sequence[str],
-    untracked: Sequence[str],
-    valid_from: str,
-    valid_to: str,
-    bucket: str | Column,
+    untracked: Sequence[str] = (),
+    valid_from: str = "valid_from",
+    valid_to: str = "valid_to",
+    bucket_width: str = BUCKET_WIDTH,
 ) -> DataFrame:
-    """``versions`` for keys that may hold a large share of all rows.
-
-    Each key's timeline is cut into time buckets (``bucket`` is a width such as
-    ``'30 days'`` or a Column giving a bucket index that grows with time); windows
-    run per (key, bucket), so one key's rows spread over many tasks. Three small
-    summaries, one row per (key, bucket), carry what crosses a boundary: the
-    last observation (for change detection), the first version start (for
-    closing the previous bucket's last version) and the latest untracked values.
+    """``versions`` for keys that may hold a large share of all rows; same result.
+
+    Changes are first found inside each (key, time bucket), so one key's rows spread over many
+    tasks. Only the first and last change of a bucket depend on other buckets: these, at most two
+    per bucket, meet in a second window on the key, which drops a first row that repeats the
+    bucket before and closes the last version. All other changes are final and stay apart.
     """
-    if isinstance(bucket, str):
-        b = time_bucket(F.col(ts), _interval_seconds(bucket) * 1_000_000).alias("__b")
-    else:
-        b = bucket.alias("__b")
-    base = obs.select(F.col(key), F.col(ts), *[F.col(c) for c in tracked], *[F.col(c) for c in untracked], b)
-    wb = Window.partitionBy(key, "__b").orderBy(F.col(ts).asc_nulls_first())
+    width = _interval_seconds(bucket_width) * 1_000_000
+    by_bucket = Window.partitionBy(key, "__b").orderBy(F.col(ts).asc_nulls_first())
     cur = F.struct(*[F.col(c) for c in tracked]) if tracked else F.lit(True)
-    staged = base.select(
-        "*",
-        cur.alias("__cur"),
-        F.lag(cur).over(wb).alias("__prev"),
-        F.row_number().over(wb).alias("__rn"),
-    )
-    # Per (key, bucket): last tracked values, and the bucket order per key.
-    summary = staged.groupBy(key, "__b").agg(
-        F.max_by("__cur", F.col(ts)).alias("__last"),
-        *([F.max_by(F.struct(*[F.col(c) for c in untracked]), F.col(ts)).alias("__unt")] if untracked else []),
-    )
-    wk = Window.partitionBy(key).orderBy("__b")
-    summary = summary.select(
-        key, "__b", F.lag("__last").over(wk).alias("__carry"),
-        *([F.last("__unt").over(wk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("__unt")]
-          if untracked else []),
+    changes = (
+        obs.select(key, ts, *tracked, time_bucket(F.col(ts), width).alias("__b"))
+        .select("*", F.lag(cur).over(by_bucket).alias("__prev"))
+        # A struct is never NULL, so a missing one marks the first row of the bucket.
+        .select("*", F.col("__prev").isNull().alias("__first"))
+        .where(F.col("__first") | ~cur.eqNullSafe(F.col("__prev")))
+        .select(key, ts, *tracked, "__b", "__first", F.lead(ts).over(by_bucket).alias("__next"))
     )
-    carry = summary.select(key, "__b", F.col("__carry").alias("__prev"))
-    firsts = staged.where("__rn = 1").drop("__prev").join(carry, [key, "__b"], "left")
-    rest = staged.where("__rn > 1")
-    allrows = rest.unionByName(firsts)
-    opened = allrows.where(F.col("__prev").isNull() | ~F.col("__cur").eqNullSafe(F.col("__prev")))
-    # Close versions: next opening inside the bucket, else the first opening of a later bucket.
-    w_open = Window.partitionBy(key, "__b").orderBy(F.col(ts).asc_nulls_first())
-    opened = opened.select(key, ts, "__b", *tracked, F.lead(ts).over(w_open).alias("__next"))
-    starts = opened.groupBy(key, "__b").agg(F.min(ts).alias("__first_open"))
-    starts = starts.select(
-        key, "__b",
-        F.first("__first_open", ignorenulls=True).over(wk.rowsBetween(1, Window.unboundedFollowing)).alias("__next_b"),
+    final = ~F.col("__first") & F.col("__next").isNotNull()
+    across = Window.partitionBy(key, "__part").orderBy(F.col(ts).asc_nulls_first())
+    before = F.lag(cur).over(across)
+    opened = changes.withColumn("__part", F.when(final, F.col("__b"))).withColumn(
+        "__opens", ~F.col("__first") | before.isNull() | ~cur.eqNullSafe(before))
+    # A bucket whose first row opens nothing still tells the version before it where its next change is.
+    start = F.when(F.col("__opens"), F.col(ts)).otherwise(F.col("__next"))
+    closed = (
+        opened.where(F.col("__opens") | F.col("__next").isNotNull())
+        .withColumn("__start", start)
+        .withColumn("__later", F.lead("__start").over(across))
+        .where("__opens")
     )
-    out = opened.join(starts, [key, "__b"], "left").select(
-        key, F.col(ts).alias(valid_from), F.coalesce("__next", "__next_b").alias(valid_to), *tracked, "__b"
-    )
-    if untracked:
-        unt = summary.select(key, "__b", "__unt")
-        out = out.join(unt, [key, "__b"], "left").select(
-            key, valid_from, valid_to, *tracked, *[F.col("__unt")[c].alias(c) for c in untracked]
-        )
-    else:
-        out = out.drop("__b")
-    return out
-
-
-# Rows above which one key's history is split over many tasks.
-HOT_KEY_ROWS = 1_000_000
+    out = closed.select(F.col(key), F.col(ts).alias(valid_from), F.coalesce("__next", "__later").alias(valid_to),
+                        *tracked)
+    if not untracked:
+        return out
+    latest = obs.groupBy(F.col(key).alias("__k")).agg(F.max(F.struct(ts, *untracked)).alias("__latest"))
+    return out.join(latest, F.col(key).eqNullSafe(F.col("__k")), "left").select(
+        key, valid_from, valid_to, *tracked, *[F.col("__latest")[c].alias(c) for c in untracked])
 
 
 def _observe_grouped(df: DataFrame, group: Sequence[str], ts: str, winner: str | None,
@@ -217,6 +190,8 @@ def _observe_grouped(df: DataFrame, group: Sequence[str], ts: str, winner: str |
     order = ([winner] if winner else []) + list(rest)
     if not order:
         return df.select(*group, ts).distinct()
+    if len(order) == 1:
+        return df.groupBy(*group, ts).agg(F.max(order[0]).alias(order[0]))
     best = df.groupBy(*group, ts).agg(F.max(F.struct(*[F.col(c) for c in order])).alias("__best"))
     return best.select(*group, ts, *[F.col(f"__best.{c}").alias(c) for c in order])
 
@@ -228,49 +203,16 @@ def track(
     tracked: Sequence[str],
     untracked: Sequence[str] = (),
     winner: str | None = None,
-    hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Observations and versions in one step, safe when a few keys hold most rows.
 
-    Keys holding more than ``hot_key_rows`` rows are found on a seeded sample of
-    the key column (about 100 sampled rows per such key; exact counts when the
-    threshold is small). The sample is only a routing decision: both paths give
-    the same versions, and every row is processed. At most about twice
-    ``rows / hot_key_rows`` keys qualify, so that small table is fetched once and
-    broadcast as literal rows: both branches see the same keys, and when there
-    are none the plan is the plain path alone. Other keys take the single-shuffle
-    path (``observe`` then
-    ``versions``, both windows on the key). Hot keys are deduplicated by a grouped
-    max with map-side combining, then versioned in per-key time buckets sized so
-    each bucket holds about ``hot_key_rows`` rows (``versions_bucketed``).
+    Every key takes the same path and nothing runs before the result is asked for: copies and
+    losing revisions are combined before the first shuffle, then versions are found per
+    (key, time bucket).
     """
-    cols = list(dict.fromkeys([key, ts] + ([winner] if winner else []) + list(tracked) + list(untracked)))
-    base = df.select(*cols)
-    fraction = min(1.0, 100.0 / hot_key_rows)
-    probe = base.select(key, ts)
-    if fraction < 1.0:
-        probe = probe.sample(fraction=fraction, seed=7)
-    enough = F.col("__n") >= F.lit(hot_key_rows * fraction / 2) if fraction < 1.0 else F.col("__n") > F.lit(hot_key_rows)
-    stats = (
-        probe.where(F.col(key).isNotNull()).groupBy(key)
-        .agg(F.count("*").alias("__n"), F.min(ts).alias("__lo"), F.max(ts).alias("__hi"))
-        .where(enough)
-        .withColumn("__n", F.col("__n") / F.lit(fraction))
-    )
-    found = stats.collect()
-    if not found:
-        return versions(observe(base, key, ts, winner), key, ts, tracked, untracked)
-    hot = F.broadcast(df.sparkSession.createDataFrame(found, stats.schema))
-    cold_rows = base.join(hot.select(key), key, "left_anti")
-    cold = versions(observe(cold_rows, key, ts, winner), key, ts, tracked, untracked)
-    span = micros_between(F.col("__lo"), F.col("__hi")).cast("double")
-    width = F.greatest(F.lit(1.0), F.floor(span / F.col("__n") * F.lit(float(hot_key_rows))))
-    bucket = F.floor(micros_between(F.col("__lo"), F.col(ts)).cast("double") / width).cast("long")
-    hot_rows = base.join(hot, key, "inner").withColumn("__b", bucket)
-    rest = [c for c in cols if c not in (key, ts, winner)]
-    hot_obs = _observe_grouped(hot_rows, [key, "__b"], ts, winner, rest)
-    warm = versions_bucketed(hot_obs, key, ts, tracked, untracked, "valid_from", "valid_to", F.col("__b"))
-    return cold.unionByName(warm)
+    return versions_bucketed(observe_grouped(
+        df, key, ts, winner, list(dict.fromkeys([key, ts] + ([winner] if winner else []) + [*tracked, *untracked]))
+    ), key, ts, tracked, untracked)
 
 
 def track_edges(
@@ -279,12 +221,11 @@ def track_edges(
     ts: str,
     target_key: str,
     winner: str | None = None,
-    hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """``edges`` from raw rows through ``track``: versions of the target key, NULL targets removed."""
     cols = [F.col(source_key).alias("__source"), F.col(ts)] + ([F.col(winner)] if winner else [])
     base = df.select(*cols, F.col(target_key).alias("__target"))
-    v = track(base, "__source", ts, ["__target"], winner=winner, hot_key_rows=hot_key_rows)
+    v = track(base, "__source", ts, ["__target"], winner=winner)
     return v.where(F.col("__target").isNotNull()).select(
         F.col("__source").alias("source_key"), F.col("__target").alias("target_key"), "valid_from", "valid_to")
 

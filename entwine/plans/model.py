@@ -306,7 +306,7 @@ def observations(spec: EntitySpec, df: DataFrame) -> DataFrame:
     return history.observe_grouped(projected, spec.key, spec.ts, spec.winner)
 
 
-def build_entity(spec: EntitySpec, df: DataFrame, hot_key_rows: int = history.HOT_KEY_ROWS) -> DataFrame:
+def build_entity(spec: EntitySpec, df: DataFrame) -> DataFrame:
     """Versions of one entity from its source table."""
     attrs = [(spec.key, spec.key), (spec.ts, spec.ts)]
     if spec.winner:
@@ -317,13 +317,12 @@ def build_entity(spec: EntitySpec, df: DataFrame, hot_key_rows: int = history.HO
         tracked=[n for n, _ in spec.tracked],
         untracked=[n for n, _ in spec.untracked],
         winner=spec.winner,
-        hot_key_rows=hot_key_rows,
     )
     return v.select(
         F.col(spec.key).alias(spec.key_name), "valid_from", "valid_to", *spec.attributes
     )
 
 
-def build_relationship(spec: RelationshipSpec, df: DataFrame, hot_key_rows: int = history.HOT_KEY_ROWS) -> DataFrame:
+def build_relationship(spec: RelationshipSpec, df: DataFrame) -> DataFrame:
     """Edges ``(source_key, target_key, valid_from, valid_to)`` of one relationship."""
-    return history.track_edges(df, spec.source_key, spec.ts, spec.target_key, spec.winner, hot_key_rows)
+    return history.track_edges(df, spec.source_key, spec.ts, spec.target_key, spec.winner)

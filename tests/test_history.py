@@ -1,4 +1,5 @@
 import datetime as dt
+from collections import Counter
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -110,37 +111,35 @@ def test_lookup_as_of_keeps_unmatched_rows(spark):
 
 
 feeds = st.lists(
-    st.tuples(st.integers(0, 2), st.integers(0, 300), st.integers(0, 2), st.sampled_from(["A", "B", None]),
+    st.tuples(st.sampled_from([0, 1, None]), st.one_of(st.none(), st.integers(0, 30)), st.integers(0, 2), st.sampled_from(["A", "B", None]),
               st.sampled_from(["x", "y", None])),
     min_size=1, max_size=60,
 )
 
 
-@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
 @given(feeds)
-def test_hot_key_path_equals_plain_path(spark, rows):
-    df = spark.createDataFrame([(k, t(ts), rev, v, n) for k, ts, rev, v, n in rows],
+def test_track_equals_plain_windows(spark, rows):
+    df = spark.createDataFrame([(k, None if ts is None else t(ts / 3), rev, v, n) for k, ts, rev, v, n in rows],
                                "key long, ts timestamp_ntz, rev int, value string, note string")
-    hot = history.track(df, "key", "ts", ["value"], ["note"], winner="rev", hot_key_rows=2)
+    tracked = history.track(df, "key", "ts", ["value"], ["note"], winner="rev")
     plain = history.versions(history.observe(df, "key", "ts", "rev"), "key", "ts", ["value"], ["note"])
-    assert sorted(map(tuple, hot.collect())) == sorted(map(tuple, plain.select(hot.columns).collect()))
+    assert Counter(map(tuple, tracked.collect())) == Counter(map(tuple, plain.select(tracked.columns).collect()))
 
 
-def test_one_key_with_most_rows_is_spread_over_buckets(spark):
-    rows = [(1, t(i // 10), "AB"[(i // 37) % 2]) for i in range(3000)] + [(2, t(1), "A"), (3, t(2), "B")]
+def test_one_key_with_most_rows(spark):
+    rows = [(1, t(i / 10), "AB"[(i // 37) % 2]) for i in range(3000)] + [(2, t(1), "A"), (3, t(2), "B")]
     df = spark.createDataFrame(rows, "key long, ts timestamp_ntz, value string")
-    hot = history.track(df, "key", "ts", ["value"], hot_key_rows=50)
+    tracked = history.track(df, "key", "ts", ["value"])
     plain = history.versions(history.observe(df, "key", "ts"), "key", "ts", ["value"])
-    assert sorted(map(tuple, hot.collect())) == sorted(map(tuple, plain.collect()))
-    assert "BroadcastExchange" in hot._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, tracked.collect())) == sorted(map(tuple, plain.collect()))
 
 
-def test_sampled_detection_routes_a_hot_key_and_keeps_every_row(spark):
-    rows = [(7, t(i // 40), "ABC"[(i // 97) % 3], i % 5) for i in range(20000)] + [(8, t(3), "A", 0)]
-    df = spark.createDataFrame(rows, "key long, ts timestamp_ntz, value string, rev int")
-    hot = history.track(df, "key", "ts", ["value"], winner="rev", hot_key_rows=1000)
-    plain = history.versions(history.observe(df, "key", "ts", "rev"), "key", "ts", ["value"])
-    assert sorted(map(tuple, hot.collect())) == sorted(map(tuple, plain.collect()))
+def test_missing_time_sorts_first_and_closes_at_the_next_change(spark):
+    df = spark.createDataFrame([(1, None, "A"), (1, t(1), "A"), (1, t(2), "B")],
+                               "key long, ts timestamp_ntz, value string")
+    assert Counter(map(tuple, history.track(df, "key", "ts", ["value"]).collect())) == Counter(
+        [(1, None, t(2), "A"), (1, t(2), None, "B")])
 
 
 def test_carry_forward_matches_running_last(spark):

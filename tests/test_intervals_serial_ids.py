@@ -51,10 +51,6 @@ def test_timeline_matches_brute_force(spark, raw):
     expected = brute_force_timeline(rows)
     got = intervals.fold_timeline(df, "product_id", "start_date", "end_date", "list_price", bucket_days=7)
     assert sorted(tuple(r) for r in got.collect()) == expected
-    # The same timeline when every product with more than two boundaries is split into time buckets.
-    split = intervals.fold_timeline(df, "product_id", "start_date", "end_date", "list_price", bucket_days=7,
-                                    hot_key_rows=2)
-    assert sorted(tuple(r) for r in split.collect()) == expected
 
 
 def test_serial_is_consecutive_in_order(spark):
