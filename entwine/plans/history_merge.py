@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entwine.operators import enrich
+from entwine.operators import backfill, enrich
 from entwine.plans import model
+from entwine.plans.backfills import PRODUCT_LEAD_DAYS
 from entwine.plans.reports import price_timeline
 from entwine.sources.extracts import read_extract
 
@@ -22,9 +23,13 @@ def price_change_points(timeline: DataFrame) -> DataFrame:
 
 
 def merge_source_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Product versions with the list price history folded in as one more tracked source."""
+    """Product versions with the list price history folded in as one more tracked source.
+
+    Products count from their business date, a lead time before they go on sale.
+    """
     spec = model.PRODUCT
-    obs = model.observations(spec, read_extract(spark, source_dir, "product"))
+    products = backfill.stamp_own(read_extract(spark, source_dir, "product"), "sell_start_date", PRODUCT_LEAD_DAYS)
+    obs = model.observations(spec, products)
     attrs = [n for n, _ in spec.tracked]
     prices = price_change_points(price_timeline(read_extract(spark, source_dir, "product_list_price_history")))
     v = enrich.fold_histories(
