@@ -2,8 +2,9 @@
 
 A paragraph's digest covers its text, a section's the digests of its paragraphs, and the root those of the
 sections. Two texts are equal when their roots are; where roots differ, the branches that differ lead to the edited
-paragraphs. Below the paragraphs, each phrase of a few words has a short hash. The smallest of them travel in the
-fingerprint, and the share that two fingerprints have in common estimates how much text the documents share.
+paragraphs. The leaves are hashes of phrases of a few words. Which words end a phrase depends on the words alone, so
+an inserted or deleted word changes the phrase around it and no other. The fingerprint holds the whole tree, and the
+likeness of two documents is the share of all their phrases that they have in common.
 Everything is made of built-in column functions.
 """
 
@@ -14,13 +15,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from entwine.llm.binding import bind
 from entwine.operators.serial import assign_serial
 from entwine.session import shared_dir
 from entwine.sources.extracts import read_table
 
-PHRASE_WORDS = 3
-SKETCH_SIZE = 64
-ROOT_DIGITS = 32
+# One word in so many ends a phrase, picked by its hash; a power of two.
+PHRASE_WORDS = 4
+# Where words end: after white space, and after each letter of scripts that are written without it.
+WORD_END = r"(?<=[\s\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+DIGEST_DIGITS = 32
 # Documents per stretch of ids when each is set beside its successor.
 STRETCH_ROWS = 5_000
 
@@ -28,49 +32,89 @@ SECTION_BREAK, PARAGRAPH_BREAK = "\n\n", "\n"
 
 
 def _digest(value: Column) -> Column:
-    return F.substring(F.sha2(value.cast("binary"), 256), 1, ROOT_DIGITS)
+    return F.substring(F.sha2(value.cast("binary"), 256), 1, DIGEST_DIGITS)
+
+
+def phrases(paragraph: Column) -> Column:
+    """Hashes of the phrases of a paragraph, in order."""
+    # A paragraph holds no line break, so one can mark the ends of phrases.
+    ends = lambda word: F.xxhash64(word).bitwiseAND(F.lit(PHRASE_WORDS - 1)) == 0
+    marked = F.transform(F.split(paragraph, WORD_END), lambda word: F.when(
+        ends(word), F.concat(word, F.lit(PARAGRAPH_BREAK))).otherwise(word))
+    found = F.filter(F.split(F.array_join(marked, ""), PARAGRAPH_BREAK), lambda phrase: phrase != "")
+    return F.transform(found, lambda phrase: F.xxhash64(phrase))
 
 
 def sections(text: Column) -> Column:
-    """``array<struct<digest, paragraphs: array<digest>>>``: the upper levels of the tree. NULL counts as empty."""
+    """The tree below the root: ``array<struct<digest, paragraphs: array<struct<digest, phrases>>>>``.
+
+    NULL counts as empty.
+    """
     parts = F.split(F.coalesce(text, F.lit("")), SECTION_BREAK)
-    paragraphs = F.transform(parts, lambda s: F.transform(F.split(s, PARAGRAPH_BREAK), _digest))
-    return F.transform(paragraphs, lambda p: F.struct(
-        _digest(F.array_join(p, "")).alias("digest"), p.alias("paragraphs")))
+    paragraphs = F.transform(parts, lambda s: F.transform(F.split(s, PARAGRAPH_BREAK), lambda p: F.struct(
+        _digest(p).alias("digest"), phrases(p).alias("phrases"))))
+    return F.transform(paragraphs, lambda p: F.struct(_digest(_joined(p)).alias("digest"), p.alias("paragraphs")))
 
 
-def sketch(text: Column) -> Column:
-    """The smallest distinct phrase hashes of a text, in order."""
-    words = F.transform(F.split(F.coalesce(text, F.lit("")), PARAGRAPH_BREAK), lambda p: F.split(p, " "))
-    phrases = F.transform(words, lambda w: F.transform(
-        F.sequence(F.lit(0), F.floor((F.size(w) - 1) / PHRASE_WORDS).cast("int")),
-        lambda i: F.xxhash64(F.slice(w, i * PHRASE_WORDS + 1, PHRASE_WORDS)).bitwiseAND(F.lit(0xFFFFFFFF))))
-    return F.slice(F.sort_array(F.array_distinct(F.flatten(phrases))), 1, SKETCH_SIZE)
+def _joined(branches: Column) -> Column:
+    return F.array_join(F.transform(branches, lambda b: b["digest"]), "")
 
 
 def fingerprint(text: Column) -> Column:
-    """Root digest, a colon, and the sketch with eight digits for each hash. NULL counts as empty text."""
-    root = _digest(F.array_join(F.transform(sections(text), lambda s: s["digest"]), ""))
-    return F.concat(root, F.lit(":"), F.array_join(F.transform(sketch(text), lambda h: F.lpad(F.hex(h), 8, "0")), ""))
+    """The whole tree: ``struct<root, sections>``. NULL counts as empty text."""
+    return bind(sections(text), lambda s: F.struct(_digest(_joined(s)).alias("root"), s.alias("sections")))
+
+
+def _differing(a: Column, b: Column) -> Column:
+    """Paragraphs that differ between two trees from ``sections``: ``array<struct<section, paragraph, a, b>>``.
+
+    Branches are compared place by place, and those with equal digests passed over whole.
+    """
+    places = F.transform(F.arrays_zip(a.alias("a"), b.alias("b")), lambda pair, s: F.when(
+        ~pair["a"]["digest"].eqNullSafe(pair["b"]["digest"]),
+        F.filter(F.transform(
+            F.arrays_zip(F.coalesce(pair["a"]["paragraphs"], F.array()).alias("a"),
+                         F.coalesce(pair["b"]["paragraphs"], F.array()).alias("b")),
+            lambda p, i: F.when(~p["a"]["digest"].eqNullSafe(p["b"]["digest"]), F.struct(
+                s.alias("section"), i.alias("paragraph"), p["a"].alias("a"), p["b"].alias("b")))),
+            lambda p: p.isNotNull())))
+    return F.flatten(F.filter(places, lambda p: p.isNotNull()))
+
+
+def _numbered(hashes: Column) -> Column:
+    """The hashes with repeats told apart by their number, so that set functions count each of them."""
+    def runs(s: Column) -> Column:
+        return F.filter(F.transform(s, lambda h, i: F.when(~h.eqNullSafe(F.get(s, i - 1)), i)), lambda i: i.isNotNull())
+
+    def number(s: Column, starts: Column) -> Column:
+        return F.flatten(F.transform(starts, lambda start, n: F.transform(
+            F.sequence(start, F.coalesce(F.get(starts, n + 1), F.size(s)) - 1),
+            lambda i: F.xxhash64(F.get(s, start), i - start))))
+
+    return bind(F.sort_array(hashes), lambda s: bind(runs(s), lambda starts: number(s, starts)))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated share of text that two fingerprinted documents have in common: 1 for equal texts, 0 for nothing."""
-    hashes = lambda f: F.regexp_extract_all(F.substring_index(f, ":", -1), F.lit("(.{8})"))
+    """Share of phrases that two fingerprinted documents have in common, wherever they stand.
+
+    1 for equal texts, 0 for nothing in common. Repeated phrases count as often as both documents have them.
+    """
+    def count(tree: Column) -> Column:
+        return F.aggregate(tree["sections"], F.lit(0), lambda n, s: n + F.aggregate(
+            s["paragraphs"], F.lit(0), lambda m, p: m + F.size(p["phrases"])))
+
+    def changed(places: Column, side: str) -> Column:
+        return F.flatten(F.transform(places, lambda p: F.coalesce(p[side]["phrases"], F.array())))
 
-    def share(pair: Column) -> Column:
-        return F.when(F.size(pair["both"]) == 0, 0.0).otherwise(
-            2.0 * pair["common"] / (F.size(pair["both"]) + pair["common"]))
+    def share(c: Column) -> Column:
+        # Equal branches have all their phrases in common.
+        common = c["n_a"] - F.size(c["a"]) + F.size(F.array_intersect(_numbered(c["a"]), _numbered(c["b"])))
+        return F.when(c["n_a"] + c["n_b"] == 0, 0.0).otherwise(2.0 * common / (c["n_a"] + c["n_b"]))
 
-    # Steps are bound one after another, as one-element arrays, so that each is computed once. The smallest hashes
-    # of both together are a fair sample of all phrases of the two texts.
-    split = F.array(F.struct(hashes(a).alias("a"), hashes(b).alias("b")))
-    merged = F.transform(split, lambda s: F.struct(
-        s["a"].alias("a"), s["b"].alias("b"),
-        F.slice(F.sort_array(F.array_union(s["a"], s["b"])), 1, SKETCH_SIZE).alias("both")))
-    counted = F.transform(merged, lambda s: F.struct(s["both"].alias("both"), F.size(
-        F.array_intersect(F.array_intersect(s["both"], s["a"]), s["b"])).alias("common")))
-    return F.when(a == b, 1.0).otherwise(F.element_at(F.transform(counted, share), 1))
+    compared = bind(_differing(a["sections"], b["sections"]), lambda places: bind(F.struct(
+        count(a).alias("n_a"), count(b).alias("n_b"),
+        changed(places, "a").alias("a"), changed(places, "b").alias("b")), share))
+    return F.when(a["root"] == b["root"], 1.0).otherwise(compared)
 
 
 def changed_paragraphs(a: Column, b: Column) -> Column:
@@ -78,15 +122,8 @@ def changed_paragraphs(a: Column, b: Column) -> Column:
 
     Sections with equal digests are passed over whole. A paragraph that only one side has counts as changed.
     """
-    places = F.transform(
-        F.arrays_zip(a.alias("a"), b.alias("b")),
-        lambda pair, s: F.when(pair["a"]["digest"].eqNullSafe(pair["b"]["digest"]), F.array().cast(
-            "array<struct<section:int,paragraph:int>>")).otherwise(F.filter(F.transform(
-                F.arrays_zip(F.coalesce(pair["a"]["paragraphs"], F.array()).alias("a"),
-                             F.coalesce(pair["b"]["paragraphs"], F.array()).alias("b")),
-                lambda p, i: F.when(~p["a"].eqNullSafe(p["b"]), F.struct(
-                    s.alias("section"), i.alias("paragraph")))), lambda p: p.isNotNull())))
-    return F.flatten(places)
+    return F.transform(_differing(a, b), lambda p: F.struct(
+        p["section"].alias("section"), p["paragraph"].alias("paragraph")))
 
 
 def with_fingerprint(docs: DataFrame, text: str = "text") -> DataFrame:

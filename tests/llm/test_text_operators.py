@@ -130,6 +130,21 @@ def test_fingerprints_show_equality_likeness_and_place_of_edits(spark, docs):
     assert merkle.with_fingerprint(docs).count() == len(ODD)
 
 
+def test_likeness_counts_every_phrase_and_survives_shifted_words(spark):
+    draw = random.Random(7)
+    words = [f"w{draw.randrange(5000)}" for _ in range(20_000)]
+    other = [f"v{n}" for n in range(20_000)]
+    long, shared = " ".join(words), " ".join(other[:10_000] + words[:100] + other[10_000:])
+    rows = [(long, " ".join(words[:9_000] + ["edited"] + words[9_001:])), (long, shared),
+            (" ".join(words[:400]), " ".join(["new"] + words[:400])), ("a b\n" * 50, "a b\n" * 100),
+            ("東京は日本の首都です。" * 9 + "山", "東京は日本の首都です。" * 9 + "川")]
+    near = merkle.likeness(merkle.fingerprint(F.col("a")), merkle.fingerprint(F.col("b")))
+    one_word, passage, shifted, repeated, unspaced = (
+        r[0] for r in spark.createDataFrame(rows, "a string, b string").select(near).collect())
+    assert 0.999 < one_word < 1 and 0.002 < passage < 0.01
+    assert 0.95 < shifted < 1 and repeated == pytest.approx(2 / 3) and 0.8 < unspaced < 1
+
+
 def test_next_row_crosses_stretches_and_wraps_around(spark, monkeypatch):
     monkeypatch.setattr(merkle, "STRETCH_ROWS", 5)
     ids = [i * i for i in range(50)]
