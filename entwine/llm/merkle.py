@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from entwine.llm.binding import bind
 from entwine.operators.serial import assign_serial
-from entwine.session import shared_dir
 from entwine.sources.extracts import read_table
 
 # One word in so many ends a phrase, picked by its hash; a power of two.
@@ -25,7 +24,7 @@ PHRASE_WORDS = 4
 # Where words end: after white space, and after each letter of scripts that are written without it.
 WORD_END = r"(?<=[\s\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
 DIGEST_DIGITS = 32
-# Documents per stretch of ids when each is set beside its successor.
+# Documents per stretch when each is set beside its successor.
 STRETCH_ROWS = 5_000
 
 SECTION_BREAK, PARAGRAPH_BREAK = "\n\n", "\n"
@@ -131,30 +130,43 @@ def with_fingerprint(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.withColumn("fingerprint", fingerprint(F.col(text)))
 
 
+def stretch_starts(docs: DataFrame, key: str) -> list[int]:
+    """Every ``STRETCH_ROWS``-th key in ascending order, from the smallest on."""
+    numbered = assign_serial(docs.select(F.col(key).cast("long").alias("key")), ["key"], "number", start=0)
+    # One number for every STRETCH_ROWS documents.
+    return sorted(r.key for r in numbered.where(F.col("number") % STRETCH_ROWS == 0).select("key").collect())
+
+
+def _longs(values: Sequence[int]) -> Column:
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
+
+
+def stretch_of(key: Column, starts: Sequence[int]) -> Column:
+    """Number of the stretch that holds a key, by binary search."""
+    steps = [1 << n for n in reversed(range(len(starts).bit_length()))]
+    return F.aggregate(F.array(*map(F.lit, steps)), F.lit(0), lambda at, step: F.when(
+        F.get(_longs(starts), at + step) <= key, at + step).otherwise(at))
+
+
 def beside_next(docs: DataFrame, key: str, columns: Sequence[str],
                 prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
     """Add ``next_<column>`` from the row with the next larger ``key``; the last row is followed by the first.
 
     ``prepare`` may add columns to the rows before they are set side by side, which computes each only once.
 
-    ``key`` must be an integer without NULLs or repeats. Ids are cut into stretches; each stretch is ordered by
-    itself and gets a copy of the next stretch's first row, so rows are shuffled once and never meet in one task.
+    ``key`` must be an integer without NULLs or repeats. Rows are cut into stretches of equal row count; each
+    stretch is ordered by itself and gets a copy of the next stretch's first row, so rows are shuffled once and never
+    meet in one task.
     """
-    shared_dir(docs.sparkSession)
-    low, high, rows = docs.agg(F.min(key), F.max(key), F.count("*")).first()
-    if not rows:
+    starts = stretch_starts(docs, key)
+    if not starts:
         return prepare(docs).select(key, *columns, *(F.col(c).alias(f"next_{c}") for c in columns))
-    width = (high - low) // (rows // STRETCH_ROWS + 1) + 1
-    stretch = F.floor((F.col(key) - low) / width)
-    firsts = docs.groupBy(stretch.alias("stretch")).agg(F.min(key).alias("first"))
-    numbered = assign_serial(firsts, ["stretch"], "number").checkpoint()
-    before = numbered.select((F.col("number") + 1).alias("number"), F.col("stretch").alias("guest_of"))
-    last = numbered.agg(F.max("stretch")).first()[0]
-    # One row of two numbers for every STRETCH_ROWS documents.
-    guests = numbered.join(before, "number", "left").select(
-        F.col("first").alias(key), F.coalesce("guest_of", F.lit(last)).alias("stretch"), F.lit(True).alias("guest"))
-    rows = prepare(docs.select("*", stretch.alias("stretch"), F.lit(False).alias("guest")).unionByName(
-        docs.join(F.broadcast(guests), key)))
+    # The first row of a stretch is also the guest of the one before.
+    home = lambda stretch, guest: F.struct(stretch.cast("int").alias("stretch"), F.lit(guest).alias("guest"))
+    homes = bind(stretch_of(F.col(key), starts), lambda n: F.when(
+        F.get(_longs(starts), n) == F.col(key),
+        F.array(home(n, False), home(F.pmod(n - 1, F.lit(len(starts))), True))).otherwise(F.array(home(n, False))))
+    rows = prepare(docs.select("*", F.inline(homes)))
     order = Window.partitionBy("stretch").orderBy("guest", key)
     following = [F.lead(c).over(order).alias(f"next_{c}") for c in columns]
     return rows.select(key, *columns, "guest", *following).where(~F.col("guest")).drop("guest")

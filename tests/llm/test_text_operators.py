@@ -154,6 +154,16 @@ def test_next_row_crosses_stretches_and_wraps_around(spark, monkeypatch):
     assert got == {i: value[j] for i, j in zip(ids, ids[1:] + ids[:1])}
 
 
+def test_stretches_hold_equally_many_rows_beside_an_outlying_key(spark, monkeypatch):
+    monkeypatch.setattr(merkle, "STRETCH_ROWS", 5)
+    ids = [-7, *range(23), 10**15]
+    table = spark.createDataFrame([(i, str(i)) for i in ids], "id long, v string")
+    stretches = table.groupBy(merkle.stretch_of(F.col("id"), merkle.stretch_starts(table, "id")).alias("stretch"))
+    assert {r.stretch: r["count"] for r in stretches.count().collect()} == dict.fromkeys(range(5), 5)
+    got = {r.id: r.next_v for r in merkle.beside_next(table, "id", ["v"]).collect()}
+    assert got == {i: str(j) for i, j in zip(ids, ids[1:] + ids[:1])}
+
+
 def test_main_text_leaves_out_everything_but_the_article(spark):
     # Made-up pages of one host; the bar at the top says nothing about itself but never changes.
     page = lambda n: (
