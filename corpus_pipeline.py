@@ -28,10 +28,19 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that SimHash links, the one with the smallest id."""
-    found = simhash.near_duplicates(docs)
-    first = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one document of each group that SimHash links, the one with the smallest id.
+
+    Documents without an id come last. Of several rows with the smallest id, one is kept.
+    """
+    # Ids may be missing or repeated, so rows get numbers of their own; written down, since a second reading of the
+    # documents may number them differently.
+    path = run_dir(spark, "numbered")
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    rank = F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "__row")
+    found = simhash.near_duplicates(rows.select(rank.alias("rank"), "text"), "rank")
+    first = found.where(F.col("rank.__row") == F.col("component_id.__row")).select("rank.__row")
+    return rows.join(first, "__row", "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from entwine.llm import (
     byte_bpe, components, decontamination, language, licenses, line_dedup, main_text, merkle, simhash, token_counts,
     toxicity,
@@ -74,6 +75,15 @@ def test_near_duplicates_group_equal_and_wordless_texts(spark, docs):
     assert groups[1] == groups[2] == groups[3] == 1 and groups[4] == groups[None] == 4
 
 
+def test_one_row_of_each_group_of_near_duplicates_is_kept(spark):
+    rows = [(None, "a text that no other row has"), (None, "no id here"), (7, "no id here"), (3, "the same row twice"),
+            (3, "the same row twice"), (3, "another text under an id that is taken"), (None, "twice without an id"),
+            (None, "twice without an id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted({r for r in rows if r != (None, "no id here")}, key=str)
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "src long, dst long")
     found = {r.node: r.component for r in components.connected_components(edges).collect()}
