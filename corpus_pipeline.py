@@ -50,8 +50,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document."""
-    return byte_bpe.encode_documents(docs, byte_bpe.read_ranks()).select("doc_id", "n_tokens", "token_ids")
+    """Token ids of each document, and whether they decode to exactly its text."""
+    ranks = byte_bpe.read_ranks()
+    coded = byte_bpe.encode_documents(docs, ranks).withColumn("decoded", byte_bpe.decoder(spark, ranks)("token_ids"))
+    exact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    return coded.select("doc_id", "n_tokens", "token_ids", exact.alias("decodes_exactly"))
 
 
 STAGES = [
@@ -59,7 +62,7 @@ STAGES = [
     ("line dedup", drop_repeated_lines),
     ("SimHash near-dedup", drop_near_duplicates),
     ("benchmark decontamination", drop_contaminated),
-    ("byte-level BPE encoding", tokenize),
+    ("byte-level BPE encoding and decoding", tokenize),
 ]
 
 

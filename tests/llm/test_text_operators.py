@@ -45,6 +45,14 @@ def test_bpe_columns_keep_rows(spark, docs):
     assert byte_bpe.encode_documents(docs.limit(0), byte_bpe.read_ranks()).count() == 0
 
 
+def test_token_ids_are_checked_against_the_text(spark, docs, monkeypatch):
+    assert all(r.decodes_exactly for r in corpus_pipeline.tokenize(spark, docs, "").collect())
+    encode = byte_bpe.encode_documents
+    monkeypatch.setattr(byte_bpe, "encode_documents", lambda rows, ranks: encode(rows, ranks).withColumn(
+        "token_ids", F.slice("token_ids", 2, 1 << 30)))
+    assert all(r.decodes_exactly == (r.n_tokens == 0) for r in corpus_pipeline.tokenize(spark, docs, "").collect())
+
+
 def test_token_counts_equal_the_library_and_are_cached(spark, docs):
     import sentencepiece
 
