@@ -1,8 +1,9 @@
 """Main text of web pages, by the wrapper that the pages of one host share.
 
-Pages of a host come from the same template. One page of each host lends its outline; every page is aligned with it
-by simple tree matching, and each place of the outline is watched over all pages. Places that hold the same text
-throughout belong to the template; places whose text varies hold content. What a page declares about its own parts
+Pages of a host come from a few templates, one for each layout. One page of each layout lends its outline; the pages
+of that layout are aligned with it by simple tree matching, and each place of the outline is watched over all of them.
+Places that hold the same text throughout belong to the template; places whose text varies hold content. The outline of
+a host's most common layout is also watched over all its pages, for what rare layouts share with the others. What a page declares about its own parts
 (article, menu, footer, advert, comments) settles the places that no comparison can, such as those of a host with
 a single page, or adverts that rotate.
 """
@@ -27,7 +28,12 @@ CONSTANT_PAGES, ARTICLE_PAGES = 3, 10
 # Host outlines are sent to all executors up to this size; more of them are joined by shuffling.
 BROADCAST_CHARS = 32 << 20
 
-PLACES = "struct<content:bigint,places:array<struct<place:int,text:bigint>>>"
+# Pages share a layout when the upper levels of their trees, down to the parts of the body, hold the same elements.
+LAYOUT_LEVELS = 3
+# Stands for all pages of a host, whatever their layout.
+ANY_LAYOUT = 0
+
+PLACES = "struct<content:bigint,seen:array<struct<layout:bigint,places:array<struct<place:int,text:bigint>>>>>"
 
 
 def outline(root: Node) -> str:
@@ -35,6 +41,17 @@ def outline(root: Node) -> str:
     return root.label if not root.children else f"{root.label}({' '.join(map(outline, root.children))})"
 
 
+def layout(root: Node) -> int:
+    """A digest of the elements in the upper levels of a tree; repeated neighbours and texts do not count."""
+    def upper(node: Node, levels: int) -> str:
+        if not levels:
+            return node.label
+        parts = dict.fromkeys(upper(child, levels - 1) for child in node.children if child.label != "#")
+        return f"{node.label}({' '.join(parts)})"
+
+    return _digest(upper(root, LAYOUT_LEVELS))
+
+
 @lru_cache(maxsize=4096)
 def read_outline(text: str) -> Node:
     """The tree of an outline; its text places are numbered in page order."""
@@ -141,27 +158,40 @@ def _outlines(pages: pa.Array) -> pa.Array:
     return pa.array([outline(parse(p.as_py() or "")[0]) for p in pages], pa.string())
 
 
-def _places(pages: pa.Array, outlines: pa.Array) -> pa.Array:
-    """Text digest at each place of the host's outline, and a digest of the page's own content."""
+def _layouts(pages: pa.Array) -> pa.Array:
+    return pa.array([layout(parse(p.as_py() or "")[0]) for p in pages], pa.int64())
+
+
+def _fitting(root: Node, wrappers: pa.Scalar) -> list[dict]:
+    """Those of a host's wrappers that apply to a page: the one for all pages, and the one of its layout."""
+    known = wrappers.as_py() or []
+    own = layout(root) if any(w["layout"] != ANY_LAYOUT for w in known) else ANY_LAYOUT
+    return [w for w in known if w["layout"] in (ANY_LAYOUT, own)]
+
+
+def _places(pages: pa.Array, wrappers: pa.Array) -> pa.Array:
+    """Text digest at each place of the outlines that fit a page, and a digest of the page's own content."""
     rows = []
-    for page, host in zip(pages, outlines):
+    for page, host in zip(pages, wrappers):
         root, blocks = parse(page.as_py() or "")
         own = "\n".join(b.text for b in content_blocks(blocks, set(), set()))
-        rows.append({"content": _digest(own), "places": [
-            {"place": place, "text": _digest(blocks[i].text)} for i, place in align(root, read_outline(host.as_py()))]})
-    place = pa.struct([("place", pa.int32()), ("text", pa.int64())])
-    return pa.array(rows, pa.struct([("content", pa.int64()), ("places", pa.list_(place))]))
+        rows.append({"content": _digest(own), "seen": [{"layout": w["layout"], "places": [
+            {"place": place, "text": _digest(blocks[i].text)} for i, place in align(root, read_outline(w["outline"]))]}
+            for w in _fitting(root, host)]})
+    places = pa.list_(pa.struct([("place", pa.int32()), ("text", pa.int64())]))
+    seen = pa.list_(pa.struct([("layout", pa.int64()), ("places", places)]))
+    return pa.array(rows, pa.struct([("content", pa.int64()), ("seen", seen)]))
 
 
-def _texts(pages: pa.Array, outlines: pa.Array, constants: pa.Array) -> pa.Array:
-    """Main text of each page, given the constant places of its host."""
+def _texts(pages: pa.Array, wrappers: pa.Array) -> pa.Array:
+    """Main text of each page, given the wrappers of its host."""
     texts = []
-    for page, host, known in zip(pages, outlines, constants):
+    for page, host in zip(pages, wrappers):
         root, blocks = parse(page.as_py() or "")
         constant, in_article = set(), set()
-        if known.is_valid and len(known):
-            held = {(k["place"], k["text"]): k["in_article"] for k in known.as_py()}
-            for i, place in align(root, read_outline(host.as_py())):
+        for wrapper in _fitting(root, host):
+            held = {(k["place"], k["text"]): k["in_article"] for k in wrapper["constants"]}
+            for i, place in align(root, read_outline(wrapper["outline"])):
                 key = place, _digest(blocks[i].text)
                 if key in held:
                     constant.add(i)
@@ -177,28 +207,45 @@ def host_of(url: Column) -> Column:
 
 
 def learn_wrappers(pages: DataFrame) -> DataFrame:
-    """The template of each host in ``pages (host, html)``: its outline, and the places with constant text."""
-    chosen = pages.groupBy("host").agg(F.min_by("html", F.xxhash64("html")).alias("html"))
-    outlines = chosen.select("host", F.arrow_udf(_outlines, "string")("html").alias("outline")).checkpoint()
-    seen = pages.join(_bounded(outlines), "host").select(
-        "host", F.arrow_udf(_places, PLACES)("html", "outline").alias("found"))
+    """The templates of each host in ``pages (host, html)``: outlines, and their places with constant text.
+
+    Column ``wrappers`` lists them by layout. Hosts without constant text have no row.
+    """
+    pages = pages.where(F.col("html").rlike(r"\S"))
+    chosen = pages.withColumn("layout", F.arrow_udf(_layouts, "bigint")("html")).groupBy("host", "layout").agg(
+        F.count("*").alias("n"), F.min_by("html", F.xxhash64("html")).alias("html"))
+    outlines = chosen.select(
+        "host", "layout", "n", F.arrow_udf(_outlines, "string")("html").alias("outline")).checkpoint()
+    common = outlines.groupBy("host").agg(
+        F.max_by("outline", F.struct("n", "layout")).alias("outline"), F.count("*").alias("layouts"))
+    # Fewer pages than that cannot agree on anything, and a single layout is that of all pages.
+    single = outlines.where(F.col("n") >= CONSTANT_PAGES).join(common.where("layouts > 1").select("host"), "host")
+    outlines = common.select("host", F.lit(ANY_LAYOUT).cast("long").alias("layout"), "outline").union(
+        single.select("host", "layout", "outline")).checkpoint()
+    seen = pages.join(_bounded(_by_host(outlines, "layout", "outline")), "host").select(
+        "host", F.arrow_udf(_places, PLACES)("html", "wrappers").alias("found"))
     # Copies of a page, under whatever address, are one witness.
-    seen = seen.select("host", "found.content", "found.places").groupBy("host", "content") \
+    seen = seen.select("host", "found.content", F.inline("found.seen")).groupBy("host", "layout", "content") \
         .agg(F.first("places").alias("places")).checkpoint()
-    witnesses = seen.groupBy("host").agg(F.count("*").alias("pages"))
-    agreed = seen.select("host", F.explode("places").alias("p")).groupBy("host", "p.place", "p.text") \
-        .agg(F.count("*").alias("n")).where(F.col("n") >= CONSTANT_PAGES)
-    constant = agreed.join(witnesses, "host").where(F.col("n") > CONSTANT_SHARE * F.col("pages"))
+    witnesses = seen.groupBy("host", "layout").agg(F.count("*").alias("pages"))
+    agreed = seen.select("host", "layout", F.explode("places").alias("p")) \
+        .groupBy("host", "layout", "p.place", "p.text").agg(F.count("*").alias("n")).where(F.col("n") >= CONSTANT_PAGES)
+    constant = agreed.join(witnesses, ["host", "layout"]).where(F.col("n") > CONSTANT_SHARE * F.col("pages"))
     in_article = (F.col("n") >= ARTICLE_PAGES) & (F.col("n") >= ARTICLE_SHARE * F.col("pages"))
     # Over half of the pages agree on each, so a place has one constant text and the outline bounds the list.
-    constants = constant.groupBy("host").agg(
+    constants = constant.groupBy("host", "layout").agg(
         F.collect_list(F.struct("place", "text", in_article.alias("in_article"))).alias("constants"))
-    return outlines.join(constants, "host", "left").checkpoint()
+    return _by_host(outlines.join(constants, ["host", "layout"]), "layout", "outline", "constants").checkpoint()
+
+
+def _by_host(templates: DataFrame, *columns: str) -> DataFrame:
+    return templates.groupBy("host").agg(F.collect_list(F.struct(*columns)).alias("wrappers"))
 
 
 def _bounded(wrappers: DataFrame) -> DataFrame:
     """Wrappers for a join: broadcast if their measured size allows it."""
-    chars = wrappers.agg(F.sum(F.length("outline") + 64)).first()[0] or 0
+    size = F.aggregate("wrappers", F.lit(0), lambda n, w: n + F.length(w["outline"]) + 64)
+    chars = wrappers.agg(F.sum(size)).first()[0] or 0
     return F.broadcast(wrappers) if chars <= BROADCAST_CHARS else wrappers
 
 
@@ -213,10 +260,10 @@ def extract_main_text(pages: DataFrame, html: str = "html", url: str = "url") ->
     kept = [c for c in pages.columns if c != "main_text"]
     hosts = pages.select(host_of(F.col(url)).alias("host"), F.coalesce(F.col(html), F.lit("")).alias("html"))
     wrappers = _bounded(learn_wrappers(hosts)).select(
-        F.col("host").alias("__host"), F.col("outline").alias("__outline"), F.col("constants").alias("__constants"))
+        F.col("host").alias("__host"), F.col("wrappers").alias("__wrappers"))
     own = pages.select(*kept, host_of(F.col(url)).alias("__host"))
-    return own.join(wrappers, "__host", "left").select(*kept, F.arrow_udf(_texts, "string")(
-        F.col(html), F.coalesce("__outline", F.lit("page")), "__constants").alias("main_text"))
+    return own.join(wrappers, "__host", "left").select(
+        *kept, F.arrow_udf(_texts, "string")(F.col(html), "__wrappers").alias("main_text"))
 
 
 def page_main_text(spark: SparkSession, source_dir: str) -> DataFrame:

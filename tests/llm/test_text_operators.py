@@ -194,6 +194,18 @@ def test_main_text_leaves_out_everything_but_the_article(spark):
     assert out == {**{n: f"Story {n} & more text Second part {n}" for n in range(6)}, 10: "", 11: ""}
 
 
+def test_each_layout_of_a_host_has_its_own_template(spark):
+    # Made-up pages without a declared article, in two layouts, beside empty ones.
+    shop = lambda n: f"<body><div>Our shop since 1990</div><div><p>Story {n}</p></div><div>Open all week</div></body>"
+    list_ = lambda n: (
+        f"<body><table><tr><td>Price list</td></tr></table><ul><li>Item {n}</li></ul><p>Taxes apply</p></body>")
+    rows = [(n, shop(n)) for n in range(6)] + [(n, list_(n)) for n in range(10, 15)] + [(20, ""), (21, None), (22, " ")]
+    out = {r.page_id: r.main_text for r in main_text.extract_main_text(spark.createDataFrame(
+        rows, "page_id long, html string").withColumn("url", F.lit("http://a.example/"))).collect()}
+    assert out == {**{n: f"Story {n}" for n in range(6)}, **{n: f"Item {n}" for n in range(10, 15)},
+                   **dict.fromkeys((20, 21, 22), "")}
+
+
 def test_maximal_segments_equal_brute_force():
     draw = random.Random(5)
     for _ in range(200):
