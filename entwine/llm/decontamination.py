@@ -14,10 +14,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.core.broadcast import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+from entwine.session import run_dir
 from entwine.sources.extracts import read_table
 
 Q = 12
@@ -147,13 +148,13 @@ class Passages:
         return sorted(matches, key=lambda m: (m[1], m[0]))
 
 
-def _blocks(benchmark: DataFrame, item: str, text: str) -> list[list]:
+def _blocks(benchmark: DataFrame, item: str, text: str) -> list[DataFrame]:
     """The benchmark's rows, in blocks whose text is within ``BLOCK_CHARS`` unless one row alone exceeds it."""
     rows = benchmark.select(item, text).where(F.length(text) >= Q)
     chars = rows.agg(F.sum(F.length(text))).first()[0] or 0
     n = -(-chars // BLOCK_CHARS)
     part = F.pmod(F.xxhash64(text), F.lit(n))
-    return [rows.where(part == i).collect() for i in range(n)]
+    return [rows.where(part == i) for i in range(n)]
 
 
 def _search(shared: Broadcast, entry: pa.DataType):
@@ -174,19 +175,38 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, item: str = "item_id",
     tell and are left out, like NULL ones; repeated passages are each reported. NULL and empty texts hold none. An
     existing column ``passages`` is replaced; rows, repeated or not, and all other columns stay as they are.
     """
-    context = docs.sparkSession.sparkContext
+    spark = docs.sparkSession
     kind = benchmark.schema[item].dataType
     entry = pa.struct([("item_id", to_arrow_type(kind)), ("start", pa.int32()), ("end", pa.int32()),
                        ("edits", pa.int32())])
     ddl = f"array<struct<item_id:{kind.simpleString()},start:int,end:int,edits:int>>"
-    columns = []
-    for block in _blocks(benchmark, item, passage):
-        folds = [(r[0], folded(r[1])[0]) for r in block]
+    none = F.array().cast(ddl)
+
+    def searched(block: DataFrame) -> tuple[Broadcast, Column]:
+        folds = [(r[0], folded(r[1])[0]) for r in block.collect()]
         folds = [(i, codes[:-1] if codes[-1:] == 32 else codes) for i, codes in folds]  # no blank at the end
         folds = [(i, codes) for i, codes in folds if len(codes) >= Q]
-        shared = context.broadcast(Passages([i for i, _ in folds], [c for _, c in folds]))
-        columns.append(F.arrow_udf(_search(shared, entry), ddl)(F.col(text)))
-    return docs.withColumn("passages", F.concat(*columns) if columns else F.array().cast(ddl))
+        shared = spark.sparkContext.broadcast(Passages([i for i, _ in folds], [c for _, c in folds]))
+        # Filters on the result would otherwise search once more.
+        return shared, F.arrow_udf(_search(shared, entry), ddl).asNondeterministic()(F.col(text))
+
+    blocks = _blocks(benchmark, item, passage)
+    if len(blocks) < 2:
+        return docs.withColumn("passages", searched(blocks[0])[1] if blocks else none)
+    # Only one block is in memory at a time: its matches are written before the next is read. Rows are numbered and
+    # written first, since a second reading of the documents may number them differently.
+    path = run_dir(spark, "passages")
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(f"{path}/rows")
+    rows = spark.read.parquet(f"{path}/rows")
+    for n, block in enumerate(blocks):
+        shared, found = searched(block)
+        rows.select("__row", F.lit(n).alias("block"), found.alias("found")).where(F.size("found") > 0) \
+            .write.parquet(f"{path}/found-{n}")
+        shared.destroy()
+    matches = spark.read.parquet(*(f"{path}/found-{n}" for n in range(len(blocks)))).groupBy("__row").agg(
+        F.sort_array(F.collect_list(F.struct("block", "found"))).alias("__found"))
+    every = F.flatten(F.transform("__found", lambda b: b["found"]))
+    return rows.join(matches, "__row", "left").withColumn("passages", F.coalesce(every, none)).drop("__row", "__found")
 
 
 def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 
 import pytest
 import tiktoken
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -127,6 +128,22 @@ def test_edited_benchmark_passages_are_found_in_place(spark, docs):
     assert decontamination.find_passages(rows, benchmark.limit(0)).where("size(passages) > 0").count() == 0
 
 
+def test_benchmark_blocks_are_searched_and_released_one_by_one(spark, docs, monkeypatch):
+    passages = [" ".join(f"{word}{n}" for n in range(12)) for word in ("apple", "river", "stone", "cloud", "tiger")]
+    rows = docs.select("doc_id", "text").union(spark.createDataFrame(
+        [(10, " and ".join(passages)), (11, passages[3]), (11, passages[3])], "doc_id long, text string"))
+    benchmark = spark.createDataFrame(list(enumerate(passages)), "item_id long, text string")
+    find = lambda: sorted((str(r.doc_id), r.text or "", sorted(r.passages)) for r in decontamination.find_passages(
+        rows, benchmark).collect())
+    whole, log = find(), []
+    search, destroy = decontamination._search, Broadcast.destroy
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", 100)
+    monkeypatch.setattr(decontamination, "_search", lambda *a: log.append("sent") or search(*a))
+    monkeypatch.setattr(Broadcast, "destroy", lambda self, *a: log.append("released") or destroy(self, *a))
+    assert find() == whole and sum(len(p) for *_, p in whole) == 7
+    assert len(log) > 2 and log == ["sent", "released"] * (len(log) // 2)
+
+
 def test_licence_notices_are_found_anywhere(spark, docs):
     filler = " ".join(f"w{i}" for i in range(500))
     rows = docs.select("doc_id", "text").union(spark.createDataFrame(
