@@ -16,7 +16,6 @@ from array import array
 from collections.abc import Iterator
 
 import ahocorasick
-import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,8 +27,11 @@ from entwine.sources.extracts import read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
-# Encoded words and checked pairs kept per worker; a full store is emptied, which costs time but no result.
-CACHE_ENTRIES = 400_000
+# Encoded words and checked pairs that a worker keeps; a full store is emptied, which costs time but no result.
+WORD_STORE_BYTES = 32_000_000
+STORED_PAIRS = 200_000
+# What a stored word takes beside its letters and ids.
+ENTRY_BYTES = 200
 # Longer stretches without a blank are encoded each time rather than kept.
 CACHED_WORD_CHARS = 64
 
@@ -58,6 +60,7 @@ class BytePairCodec:
         self._merged: dict[tuple[int, int], int] = {}
         self._fits: dict[int, bool] = {}
         self._words: dict[str, bytes] = {}
+        self._stored = 0
         self._shorter = [-1] * size
         self._automaton = ahocorasick.Automaton()
         # Entries that the merges reach; any other only stands for a whole piece.
@@ -132,7 +135,7 @@ class BytePairCodec:
                     pair = last * size + rank
                     known = fits.get(pair)
                     if known is None:
-                        if len(fits) >= CACHE_ENTRIES:
+                        if len(fits) >= STORED_PAIRS:
                             fits.clear()
                         known = fits[pair] = self._stand(last, rank)
                     if known:
@@ -159,9 +162,11 @@ class BytePairCodec:
             pieces = (self.encode_piece(p.encode("utf-8")) for p in self._cut.findall(word))
             packed = b"".join(array("i", ids).tobytes() for ids in pieces)
         if len(word) <= CACHED_WORD_CHARS:
-            if len(self._words) >= CACHE_ENTRIES:
+            if self._stored >= WORD_STORE_BYTES:
                 self._words.clear()
+                self._stored = 0
             self._words[word] = packed
+            self._stored += ENTRY_BYTES + len(word) + len(packed)
         return packed
 
     def encode_packed(self, text: str) -> bytes:
@@ -205,52 +210,52 @@ def read_ranks(tokenizer_dir: str | None = None, name: str = RANKS_FILE) -> byte
         return f.read()
 
 
-def encoder(spark: SparkSession, ranks_file: bytes):
-    """A column function from text to ``array<int>`` token ids. NULL counts as empty text and gives no ids."""
-    shared, key = spark.sparkContext.broadcast(ranks_file), hashlib.sha256(ranks_file).hexdigest()
-
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        codec = _codec(shared.value, key)
-        packed = [codec.encode_packed(t.as_py() or "") for t in texts]
-        offsets = np.zeros(len(packed) + 1, np.int32)
-        np.cumsum([len(p) // 4 for p in packed], out=offsets[1:])
-        ids = pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, pa.py_buffer(b"".join(packed))])
-        return pa.ListArray.from_arrays(pa.array(offsets), ids)
-
-    # Several columns may use the ids; this keeps Spark from encoding once for each.
-    return encode.asNondeterministic()
-
+def coder(spark: SparkSession, ranks_file: bytes):
+    """A column function from text to ``struct<token_ids: array<int>, decoded: binary>``.
 
-def decoder(spark: SparkSession, ranks_file: bytes):
-    """A column function from ``array<int>`` token ids to the bytes they stand for. NULL gives no bytes."""
+    ``decoded`` is worked out from the ids alone. One worker does both, so that each task holds the vocabulary once. NULL
+    counts as empty text and gives no ids.
+    """
     shared, key = spark.sparkContext.broadcast(ranks_file), hashlib.sha256(ranks_file).hexdigest()
 
-    @F.arrow_udf("binary")
-    def decode(ids: pa.Array) -> pa.Array:
+    @F.arrow_udf("struct<token_ids: array<int>, decoded: binary>")
+    def code(texts: pa.Array) -> pa.Array:
         codec = _codec(shared.value, key)
-        return pa.array([codec.decode(x.values.to_pylist()) if x.is_valid else b"" for x in ids], pa.binary())
+        ids, decoded, ends, decoded_ends = bytearray(), bytearray(), [0], [0]
+        for text in texts:
+            packed = codec.encode_packed(text.as_py() or "")
+            ids += packed
+            decoded += codec.decode(array("i", packed))
+            ends.append(len(ids) // 4)
+            decoded_ends.append(len(decoded))
+        offsets = lambda numbers: pa.array(numbers, pa.int32())
+        numbers = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(ids)])
+        return pa.StructArray.from_arrays([
+            pa.ListArray.from_arrays(offsets(ends), numbers),
+            pa.Array.from_buffers(pa.binary(), len(texts), [None, offsets(decoded_ends).buffers()[1], pa.py_buffer(decoded)]),
+        ], ["token_ids", "decoded"])
 
-    return decode
+    # Several columns may use the ids; this keeps Spark from encoding once for each.
+    return code.asNondeterministic()
 
 
 def encode_documents(docs: DataFrame, ranks_file: bytes, text: str | Column = "text") -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens`` to every row; a column of either name is replaced.
+    """Add ``token_ids``, ``decoded`` and ``n_tokens`` to every row; columns of these names are replaced.
 
-    NULL and empty texts get no ids. Rows, repeated or not, and all other columns stay as they are.
+    ``decoded`` are the bytes that the ids stand for. NULL and empty texts get no ids. Rows, repeated or not, and all other
+    columns stay as they are.
     """
-    encode = encoder(docs.sparkSession, ranks_file)
     column = docs[text] if isinstance(text, str) else text
-    out = docs.withColumn("token_ids", encode(column))
-    return out.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    kept = [docs[c] for c in docs.columns if c not in ("token_ids", "decoded", "n_tokens")]
+    coded = docs.select(*kept, coder(docs.sparkSession, ranks_file)(column).alias("__coded"))
+    return coded.select("*", "__coded.*").drop("__coded").withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 def document_token_digests(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document; digests of the ids and of the decoded bytes show both are exact."""
     ranks = read_ranks(tokenizer_dir)
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
-    coded = encode_documents(docs, ranks).withColumn("decoded", decoder(spark, ranks)("token_ids"))
-    return coded.select(
+    return encode_documents(docs, ranks).select(
         "doc_id",
         "n_tokens",
         F.sha2(F.array_join("token_ids", ",").cast("binary"), 256).alias("ids_sha256"),

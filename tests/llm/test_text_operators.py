@@ -50,7 +50,7 @@ def test_token_ids_are_checked_against_the_text(spark, docs, monkeypatch):
     assert all(r.decodes_exactly for r in corpus_pipeline.tokenize(spark, docs, "").collect())
     encode = byte_bpe.encode_documents
     monkeypatch.setattr(byte_bpe, "encode_documents", lambda rows, ranks: encode(rows, ranks).withColumn(
-        "token_ids", F.slice("token_ids", 2, 1 << 30)))
+        "decoded", F.expr("substring(decoded, 2)")))
     assert all(r.decodes_exactly == (r.n_tokens == 0) for r in corpus_pipeline.tokenize(spark, docs, "").collect())
 
 
