@@ -51,8 +51,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to exactly its text."""
-    ranks = byte_bpe.read_ranks()
-    coded = byte_bpe.encode_documents(docs, ranks).withColumn("decoded", byte_bpe.decoder(spark, ranks)("token_ids"))
+    coded = byte_bpe.encode_documents(docs, byte_bpe.read_ranks())
     exact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return coded.select("doc_id", "n_tokens", "token_ids", exact.alias("decodes_exactly"))
 
