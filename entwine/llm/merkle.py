@@ -24,8 +24,9 @@ PHRASE_WORDS = 4
 # Where words end: after white space, and after each letter of scripts that are written without it.
 WORD_END = r"(?<=[\s\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
 DIGEST_DIGITS = 32
-# Documents per stretch when each is set beside its successor.
+# Documents per stretch when each is set beside its successor; more once there would be too many stretches.
 STRETCH_ROWS = 5_000
+STRETCHES = 50_000
 
 SECTION_BREAK, PARAGRAPH_BREAK = "\n\n", "\n"
 
@@ -130,55 +131,64 @@ def with_fingerprint(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.withColumn("fingerprint", fingerprint(F.col(text)))
 
 
-def stretch_starts(docs: DataFrame, key: str) -> list[int]:
-    """Every ``STRETCH_ROWS``-th key in ascending order, from the smallest on."""
-    numbered = assign_serial(docs.select(F.col(key).cast("long").alias("key")), ["key"], "number", start=0)
-    # One number for every STRETCH_ROWS documents.
-    return sorted(r.key for r in numbered.where(F.col("number") % STRETCH_ROWS == 0).select("key").collect())
+def _place(key: Column, value: Column) -> Column:
+    """Text that sorts like the key, NULL last, and like a hash of the value where keys are equal."""
+    digits = lambda number: F.lpad(F.hex(number.bitwiseXOR(F.lit(-(1 << 63)))), 16, "0")
+    rank = F.when(key.isNull(), "~").otherwise(digits(key.cast("long")))
+    return F.concat(rank, digits(F.xxhash64(value)))
 
 
-def _longs(values: Sequence[int]) -> Column:
-    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
+def stretch_starts(places: DataFrame) -> list[str]:
+    """The smallest value of column ``place`` in each of many stretches of about equal row count, in ascending order."""
+    numbered = assign_serial(places.select("place"), ["place"], "number", start=0)
+    rows = max(STRETCH_ROWS, -(-numbered.count() // STRETCHES))
+    return sorted({r.place for r in numbered.where(F.col("number") % rows == 0).select("place").collect()})
 
 
-def stretch_of(key: Column, starts: Sequence[int]) -> Column:
-    """Number of the stretch that holds a key, by binary search."""
+def _texts(values: Sequence[str]) -> Column:
+    return F.split(F.lit(",".join(values)), ",")
+
+
+def stretch_of(place: Column, starts: Sequence[str]) -> Column:
+    """Number of the stretch that holds a place, by binary search."""
     steps = [1 << n for n in reversed(range(len(starts).bit_length()))]
     return F.aggregate(F.array(*map(F.lit, steps)), F.lit(0), lambda at, step: F.when(
-        F.get(_longs(starts), at + step) <= key, at + step).otherwise(at))
+        F.get(_texts(starts), at + step) <= place, at + step).otherwise(at))
 
 
-def beside_next(docs: DataFrame, key: str, columns: Sequence[str],
+def beside_next(docs: DataFrame, key: str, value: str, columns: Sequence[str],
                 prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-    """Add ``next_<column>`` from the row with the next larger ``key``; the last row is followed by the first.
+    """Add ``next_<column>`` from the row with the next larger integer ``key``; the last row is followed by the first.
 
+    Rows with a NULL key come last. Rows of equal key follow one another in the order of a hash of column ``value``.
     ``prepare`` may add columns to the rows before they are set side by side, which computes each only once.
 
-    ``key`` must be an integer without NULLs or repeats. Rows are cut into stretches of equal row count; each
-    stretch is ordered by itself and gets a copy of the next stretch's first row, so rows are shuffled once and never
-    meet in one task.
+    Rows are cut into stretches of about equal row count; each stretch is ordered by itself and gets a copy of the next
+    stretch's first row, so rows are shuffled once and never meet in one task.
     """
-    starts = stretch_starts(docs, key)
+    placed = docs.withColumn("__place", _place(F.col(key), F.col(value)))
+    starts = stretch_starts(placed.select(F.col("__place").alias("place")))
     if not starts:
         return prepare(docs).select(key, *columns, *(F.col(c).alias(f"next_{c}") for c in columns))
     # The first row of a stretch is also the guest of the one before.
-    home = lambda stretch, guest: F.struct(stretch.cast("int").alias("stretch"), F.lit(guest).alias("guest"))
-    homes = bind(stretch_of(F.col(key), starts), lambda n: F.when(
-        F.get(_longs(starts), n) == F.col(key),
+    home = lambda stretch, guest: F.struct(stretch.cast("int").alias("__stretch"), F.lit(guest).alias("__guest"))
+    homes = bind(stretch_of(F.col("__place"), starts), lambda n: F.when(
+        F.get(_texts(starts), n) == F.col("__place"),
         F.array(home(n, False), home(F.pmod(n - 1, F.lit(len(starts))), True))).otherwise(F.array(home(n, False))))
-    rows = prepare(docs.select("*", F.inline(homes)))
-    order = Window.partitionBy("stretch").orderBy("guest", key)
+    rows = prepare(placed.select("*", F.inline(homes)))
+    order = Window.partitionBy("__stretch").orderBy("__guest", "__place")
     following = [F.lead(c).over(order).alias(f"next_{c}") for c in columns]
-    return rows.select(key, *columns, "guest", *following).where(~F.col("guest")).drop("guest")
+    return rows.select(key, *columns, "__guest", *following).where(~F.col("__guest")).drop("__guest")
 
 
 def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fingerprint every document and an edited version, whose last half is taken from the next document.
 
-    The likeness of a document to its edited version and to its successor shows what the fingerprint can tell.
+    Fingerprints are hash trees written as JSON text. NULL texts count as empty, and documents that repeat an id or have none
+    are all kept. The likeness of a document to its edited version and to its successor shows what the fingerprint can tell.
     """
     docs = read_table(spark, source_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    pairs = beside_next(docs, "doc_id", ["text", "fingerprint"], with_fingerprint)
+    pairs = beside_next(docs, "doc_id", "text", ["text", "fingerprint"], with_fingerprint)
     n, half = F.length("text"), F.floor(F.length("text") / 2).cast("int")
     edited = pairs.withColumn("edited", F.concat(
         F.substring(F.col("text"), F.lit(1), n - half), F.substring(F.col("next_text"), F.lit(1), half)))
@@ -187,8 +197,8 @@ def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
         "doc_id",
         n.cast("long").alias("n_chars"),
         F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        "fingerprint",
-        "edited_fingerprint",
-        likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
+        F.to_json("fingerprint").alias("fingerprint"),
+        F.to_json("edited_fingerprint").alias("edited_fingerprint"),
+        likeness(edited["fingerprint"], edited["edited_fingerprint"]).alias("near_edited"),
+        likeness(edited["fingerprint"], edited["next_fingerprint"]).alias("near_next"),
     )

@@ -185,7 +185,7 @@ def test_next_row_crosses_stretches_and_wraps_around(spark, monkeypatch):
     ids = [i * i for i in range(50)]
     table = spark.createDataFrame([(i, hashlib.md5(str(i).encode()).hexdigest()) for i in ids], "id long, v string")
     value = {r.id: r.v for r in table.collect()}
-    got = {r.id: r.next_v for r in merkle.beside_next(table, "id", ["v"]).collect()}
+    got = {r.id: r.next_v for r in merkle.beside_next(table, "id", "v", ["v"]).collect()}
     assert got == {i: value[j] for i, j in zip(ids, ids[1:] + ids[:1])}
 
 
@@ -193,12 +193,36 @@ def test_stretches_hold_equally_many_rows_beside_an_outlying_key(spark, monkeypa
     monkeypatch.setattr(merkle, "STRETCH_ROWS", 5)
     ids = [-7, *range(23), 10**15]
     table = spark.createDataFrame([(i, str(i)) for i in ids], "id long, v string")
-    stretches = table.groupBy(merkle.stretch_of(F.col("id"), merkle.stretch_starts(table, "id")).alias("stretch"))
+    places = table.select(merkle._place(F.col("id"), F.col("v")).alias("place"))
+    stretches = places.groupBy(merkle.stretch_of(F.col("place"), merkle.stretch_starts(places)).alias("stretch"))
     assert {r.stretch: r["count"] for r in stretches.count().collect()} == dict.fromkeys(range(5), 5)
-    got = {r.id: r.next_v for r in merkle.beside_next(table, "id", ["v"]).collect()}
+    got = {r.id: r.next_v for r in merkle.beside_next(table, "id", "v", ["v"]).collect()}
     assert got == {i: str(j) for i, j in zip(ids, ids[1:] + ids[:1])}
 
 
+def test_next_row_of_missing_and_repeated_keys(spark, monkeypatch):
+    monkeypatch.setattr(merkle, "STRETCH_ROWS", 3)
+    rows = [(n % 4, f"v{n}") for n in range(20)] + [(None, "x"), (None, "y"), (None, None), (-5, "first")] + [(9, "same")] * 8
+    table = spark.createDataFrame(rows, "id long, v string").selectExpr("*", "1 stretch", "2 guest", "3 place")
+    got = [tuple(r) for r in merkle.beside_next(table, "id", "v", ["v", "id"]).selectExpr("id", "v", "next_id", "next_v").collect()]
+    assert sorted((r[:2] for r in got), key=str) == sorted(rows, key=str)
+    assert sorted((r[2:] for r in got), key=str) == sorted(rows, key=str)  # every row follows exactly one
+    last = [r for r in got if r[2] == -5]
+    assert len(last) == 1 and last[0][0] is None
+    assert all(r[2] is None or r[0] is not None and r[2] >= r[0] for r in got if r not in last)
+
+
+def test_fingerprints_of_documents_are_text(spark, tmp_path):
+    rows = [(1, "one two\nthree"), (1, "one two\nthree"), (2, None), (None, "four five six"), (3, "")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    out = merkle.document_fingerprints(spark, str(tmp_path))
+    assert out.dtypes == [("doc_id", "bigint"), ("n_chars", "bigint"), ("edited_sha256", "string"), ("fingerprint", "string"),
+                          ("edited_fingerprint", "string"), ("near_edited", "double"), ("near_next", "double")]
+    found = out.collect()
+    assert sorted((r.doc_id or 0, r.n_chars) for r in found) == [(0, 13), (1, 13), (1, 13), (2, 0), (3, 0)]
+    assert len({r.fingerprint for r in found}) == 3
+
+
 def test_main_text_leaves_out_everything_but_the_article(spark):
     # Made-up pages of one host; the bar at the top says nothing about itself but never changes.
     page = lambda n: (
