@@ -351,16 +351,52 @@ def lookup_as_of(
     valid_from: str = "valid_from",
     valid_to: str = "valid_to",
     right=None,
+    bucket_width: str = "30 days",
 ) -> DataFrame:
     """Attach, to every left row, columns of the version valid at the row's own time.
 
-    A left outer equi-join on the key with a validity condition: each left row
-    keeps its place and gets NULLs when no version covers its time. Versions of
-    one key never overlap, so at most one matches. ``right`` may be a prepared
-    (for example size-checked broadcast) form of ``versions_df``.
+    Each left row keeps its place and gets NULLs when no version covers its time, or when its key or time is NULL.
+    Versions of one key never overlap, so at most one matches.
+
+    Both sides are merged by time: a row takes the last version before it if that is still valid, so rows are never paired
+    with all versions of their key. Every (key, time bucket) is merged by itself, beginning with the version that the
+    buckets before it leave. ``right`` may instead be a size-checked broadcast form of ``versions_df`` with few versions for
+    each key, which is joined without a shuffle.
     """
-    r = right if right is not None else versions_df
-    r = r.select(
+    take = list(take)
+    if right is not None:
+        return _lookup_broadcast(left, left_key, left_ts, right, right_key, take, valid_from, valid_to)
+    width = _interval_seconds(bucket_width) * 1_000_000
+    # Rows that cannot match are spread, since their key is the same NULL.
+    spread = F.pmod(F.xxhash64(*left.columns), F.lit(1000))
+    nowhere = F.col(left_key).isNull() | F.col(left_ts).isNull()
+    rows = left.select(
+        F.when(~nowhere, F.col(left_key)).alias("__k"), F.col(left_ts).alias("__t"),
+        F.when(nowhere, spread).otherwise(time_bucket(F.col(left_ts), width)).alias("__b"),
+        F.struct(*left.columns).alias("__row"))
+    version = F.struct(F.col(valid_from).alias("since"), F.col(valid_to).alias("until"),
+                       *[F.col(src).alias(f"take_{dst}") for src, dst in take])
+    vers = versions_df.where(F.col(right_key).isNotNull()).select(
+        F.col(right_key).alias("__k"), F.col(valid_from).alias("__t"), time_bucket(F.col(valid_from), width).alias("__b"),
+        version.alias("__v"))
+    # One row per key and bucket: the version that each bucket leaves to those after it.
+    left_over = vers.groupBy("__k", "__b").agg(F.max_by("__v", "__t").alias("__v")).unionByName(
+        rows.where("__k is not null").select("__k", "__b").distinct(), allowMissingColumns=True)
+    earlier = Window.partitionBy("__k").orderBy("__b").rangeBetween(Window.unboundedPreceding, -1)
+    carried = left_over.select("__k", "__b", F.last("__v", ignorenulls=True).over(earlier).alias("__v")).where(
+        "__v is not null").distinct().select("__k", F.col("__v.since").alias("__t"), "__b", "__v")
+    merged = rows.unionByName(vers.unionByName(carried), allowMissingColumns=True)
+    # A version counts from its own first moment on, so it comes before rows of the same time.
+    in_bucket = Window.partitionBy("__k", "__b").orderBy("__t", F.col("__row").isNotNull()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    found = merged.withColumn("__v", F.last("__v", ignorenulls=True).over(in_bucket)).where("__row is not null")
+    valid = F.col("__v.until").isNull() | (F.col("__t") < F.col("__v.until"))
+    return found.select(*[F.col("__row")[c].alias(c) for c in left.columns],
+                        *[F.when(valid, F.col("__v")[f"take_{dst}"]).alias(dst) for _, dst in take])
+
+
+def _lookup_broadcast(left, left_key, left_ts, right, right_key, take, valid_from, valid_to) -> DataFrame:
+    r = right.select(
         F.col(right_key).alias("__rk"),
         F.col(valid_from).alias("__vf"),
         F.col(valid_to).alias("__vt"),
@@ -368,6 +404,5 @@ def lookup_as_of(
     )
     t = F.col(left_ts)
     cond = (F.col(left_key) == F.col("__rk")) & (F.col("__vf") <= t) & (F.col("__vt").isNull() | (t < F.col("__vt")))
-    joined = left.join(r, cond, "left")
-    out_cols = [F.col(c) for c in left.columns] + [F.col(f"__take_{dst}").alias(dst) for _, dst in take]
-    return joined.select(*out_cols)
+    return left.join(r, cond, "left").select(
+        *[F.col(c) for c in left.columns], *[F.col(f"__take_{dst}").alias(dst) for _, dst in take])

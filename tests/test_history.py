@@ -169,3 +169,37 @@ def test_next_time_across_buckets(spark):
     got = sorted(tuple(r) for r in history.next_time(df, "key", "ts", bucket_width="10 days").collect())
     assert got == [(1, t(0), t(3)), (1, t(3), t(40)), (1, t(40), t(41)), (1, t(41), t(200)), (1, t(200), None),
                    (2, t(7), None)]
+
+
+as_of_cases = st.tuples(
+    st.lists(st.tuples(st.one_of(st.none(), st.integers(1, 3)), st.one_of(st.none(), st.integers(0, 300))), max_size=25),
+    st.lists(st.tuples(st.integers(1, 3), st.integers(0, 300), st.one_of(st.none(), st.integers(1, 9))), max_size=25))
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@given(as_of_cases)
+def test_lookup_as_of_matches_brute_force(spark, case):
+    left, changes = case
+    # One change per key and time; a change to None leaves a gap.
+    at = {(k, n): v for k, n, v in changes}
+    versions = []
+    for (k, n), v in sorted(at.items(), key=lambda c: c[0]):
+        later = [m for j, m in at if j == k and m > n]
+        if v is not None:
+            versions.append((k, t(n), t(min(later)) if later else None, v))
+    expected = Counter()
+    for k, n in left:
+        held = [v for j, a, b, v in versions if j == k and n is not None and a <= t(n) and (b is None or t(n) < b)]
+        expected[k, None if n is None else t(n), held[0] if held else None] += 1
+    rows = spark.createDataFrame([(k, None if n is None else t(n)) for k, n in left], "k long, at timestamp_ntz")
+    table = spark.createDataFrame(versions, "k long, valid_from timestamp_ntz, valid_to timestamp_ntz, v long")
+    assert Counter(tuple(r) for r in history.lookup_as_of(rows, "k", "at", table, "k", [("v", "v")]).collect()) == expected
+
+
+def test_lookup_as_of_one_key_with_very_many_rows_and_versions(spark):
+    moment = "timestamp_ntz'2020-01-01 00:00:00' + make_dt_interval(0, 0, int(id) * {}, {})"
+    rows = spark.range(100_000).selectExpr("1L k", moment.format(10, 30) + " at", "id")
+    versions = spark.range(100_000).selectExpr(
+        "1L k", moment.format(10, 0) + " valid_from", moment.format(10, 40) + " valid_to", "id v")
+    out = history.lookup_as_of(rows, "k", "at", versions, "k", [("v", "v")])
+    assert out.where("v = id").count() == 100_000

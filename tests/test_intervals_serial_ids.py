@@ -49,10 +49,22 @@ def test_timeline_matches_brute_force(spark, raw):
     rows = [(k, T0 + s * DAY, None if e is None else T0 + (s + e) * DAY, p) for k, s, e, p in raw]
     df = spark.createDataFrame(rows, "product_id long, start_date timestamp_ntz, end_date timestamp_ntz, list_price long")
     expected = brute_force_timeline(rows)
-    got = intervals.fold_timeline(df, "product_id", "start_date", "end_date", "list_price", bucket_days=7)
+    got = intervals.fold_timeline(df, "product_id", "start_date", "end_date", "list_price")
     assert sorted(tuple(r) for r in got.collect()) == expected
 
 
+def test_one_key_with_very_many_intervals(spark):
+    # Rows start every hour; every second one has no end, the others last between one day and some years.
+    n = 60_000
+    rows = spark.range(n).selectExpr(
+        "7L k", "timestamp_ntz'2000-01-01 00:00:00' + make_dt_interval(0, int(id)) s",
+        "case when id % 2 = 1 then timestamp_ntz'2000-01-01 00:00:00' + make_dt_interval(int(id % 1009), int(id)) end e",
+        "id v")
+    out = intervals.fold_timeline(rows, "k", "s", "e", "v").agg(F.count("*"), F.min("valid_from"), F.max("v")).first()
+    # The latest start wins, so each row holds until the next; after the last one ends, the row before it holds again.
+    assert out[0] == n + 1 and out[2] == n - 1
+
+
 def test_serial_is_consecutive_in_order(spark):
     rows = [(k % 7, k % 3, f"g{k:03d}") for k in range(200)] + [(1, 1, "dup")] * 3
     df = spark.createDataFrame(rows, "a long, b long, c string")
