@@ -350,7 +350,7 @@ def lookup_as_of(
     take: Iterable[tuple[str, str]],
     valid_from: str = "valid_from",
     valid_to: str = "valid_to",
-    right=None,
+    small: bool = False,
     bucket_width: str = "30 days",
 ) -> DataFrame:
     """Attach, to every left row, columns of the version valid at the row's own time.
@@ -360,12 +360,12 @@ def lookup_as_of(
 
     Both sides are merged by time: a row takes the last version before it if that is still valid, so rows are never paired
     with all versions of their key. Every (key, time bucket) is merged by itself, beginning with the version that the
-    buckets before it leave. ``right`` may instead be a size-checked broadcast form of ``versions_df`` with few versions for
-    each key, which is joined without a shuffle.
+    buckets before it leave. With ``small``, for versions whose number is known to be bounded, they are broadcast instead, and
+    no row of ``left`` moves.
     """
     take = list(take)
-    if right is not None:
-        return _lookup_broadcast(left, left_key, left_ts, right, right_key, take, valid_from, valid_to)
+    if small:
+        return _lookup_small(left, left_key, left_ts, versions_df, right_key, take, valid_from, valid_to)
     width = _interval_seconds(bucket_width) * 1_000_000
     # Rows that cannot match are spread, since their key is the same NULL.
     spread = F.pmod(F.xxhash64(*left.columns), F.lit(1000))
@@ -395,14 +395,19 @@ def lookup_as_of(
                         *[F.when(valid, F.col("__v")[f"take_{dst}"]).alias(dst) for _, dst in take])
 
 
-def _lookup_broadcast(left, left_key, left_ts, right, right_key, take, valid_from, valid_to) -> DataFrame:
-    r = right.select(
-        F.col(right_key).alias("__rk"),
-        F.col(valid_from).alias("__vf"),
-        F.col(valid_to).alias("__vt"),
-        *[F.col(src).alias(f"__take_{dst}") for src, dst in take],
-    )
-    t = F.col(left_ts)
-    cond = (F.col(left_key) == F.col("__rk")) & (F.col("__vf") <= t) & (F.col("__vt").isNull() | (t < F.col("__vt")))
-    return left.join(r, cond, "left").select(
-        *[F.col(c) for c in left.columns], *[F.col(f"__take_{dst}").alias(dst) for _, dst in take])
+def _lookup_small(left: DataFrame, left_key: str, left_ts: str, versions_df: DataFrame, right_key: str,
+                  take: Sequence[tuple[str, str]], valid_from: str, valid_to: str) -> DataFrame:
+    """``lookup_as_of`` with one broadcast row per key, which holds its versions in order and is searched by halves."""
+    version = F.struct(F.col(valid_from).alias("since"), F.col(valid_to).alias("until"),
+                       *[F.col(src).alias(f"take_{dst}") for src, dst in take])
+    packed = versions_df.groupBy(F.col(right_key).alias("__rk")).agg(
+        F.sort_array(F.collect_list(version)).alias("__all"))
+    t, every = F.col(left_ts), F.col("__all")
+    halves = F.sequence(F.length(F.bin(F.size(every))), F.lit(1), F.lit(-1))
+    last = F.aggregate(halves, F.lit(0), lambda at, n: F.when(
+        F.get(every, at + F.pow(F.lit(2), n - 1).cast("int") - 1)["since"] <= t,
+        at + F.pow(F.lit(2), n - 1).cast("int")).otherwise(at))
+    found = left.join(F.broadcast(packed), F.col(left_key) == F.col("__rk"), "left").withColumn("__v", F.get(every, last - 1))
+    valid = F.col("__v.until").isNull() | (t < F.col("__v.until"))
+    return found.select(*[F.col(c) for c in left.columns], *[
+        F.when(valid, F.col("__v")[f"take_{dst}"]).alias(dst) for _, dst in take])

@@ -9,6 +9,8 @@ territories the first sales order overall (the epoch). Row counts never change.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from entwine.sources.extracts import EXTRACTS, read_extract
 
 # Days a product is dated before it goes on sale.
 PRODUCT_LEAD_DAYS = 30
+# Days each level of the catalogue is dated before the earliest of the level below.
+LEVEL_LEAD_DAYS = 7
 
 
 def backfill_tables(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -84,14 +88,62 @@ def backfill_stores(spark: SparkSession, source_dir: str) -> DataFrame:
     return out.select("business_entity_id", "modified_date")
 
 
-def backfill_people(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Date each person by hire date, then by an earlier customer date if one exists."""
+def dated_people(spark: SparkSession, source_dir: str) -> DataFrame:
+    """People dated by hire date, then by an earlier customer date if one exists."""
     t = _read(spark, source_dir, "person", "employee")
     people = backfill.stamp_from(t["person"], t["employee"], "business_entity_id", "business_entity_id",
                                  "hire_date")
-    out = backfill.stamp_if_earlier(people, dated_customers(spark, source_dir), "business_entity_id", "person_id",
-                                    "modified_date")
-    return out.select("business_entity_id", "modified_date")
+    return backfill.stamp_if_earlier(people, dated_customers(spark, source_dir), "business_entity_id", "person_id",
+                                     "modified_date")
+
+
+def backfill_people(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Date each person by hire date, then by an earlier customer date if one exists."""
+    return dated_people(spark, source_dir).select("business_entity_id", "modified_date")
+
+
+def long_dates(tables: dict[str, DataFrame]) -> DataFrame:
+    """The rows of several tables as ``table_name, row_key, modified_date``; the key is each table's first column."""
+    return reduce(DataFrame.unionByName, (
+        df.select(F.lit(name).alias("table_name"), F.col(df.columns[0]).cast("long").alias("row_key"), "modified_date")
+        for name, df in tables.items()))
+
+
+def backfill_addresses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Date addresses by the earliest business date of the people linked to them, through the address bridge.
+
+    A bridge row of an entity that is no person keeps its loaded date, which still counts for its address.
+    """
+    t = _read(spark, source_dir, "business_entity_address", "address")
+    people = dated_people(spark, source_dir)
+    bridge = backfill.stamp_from(t["business_entity_address"], people, "business_entity_id", "business_entity_id",
+                                 "modified_date")
+    address = backfill.stamp_from(t["address"], bridge, "address_id", "address_id", "modified_date")
+    return long_dates({"address": address, "business_entity_address": bridge})
+
+
+def date_catalogue_levels(product: DataFrame, model: DataFrame, subcategory: DataFrame,
+                          category: DataFrame) -> dict[str, DataFrame]:
+    """Date models, subcategories and categories a week before the earliest of what they hold.
+
+    Products count from ``PRODUCT_LEAD_DAYS`` before they go on sale.
+    """
+    dated = backfill.stamp_own(product, "sell_start_date", PRODUCT_LEAD_DAYS)
+    models, = backfill.stamp_rollup(
+        [(dated, "product_model_id", ""), (model, "product_model_id", "")], "modified_date", LEVEL_LEAD_DAYS)
+    subcategories, categories = backfill.stamp_rollup(
+        [(dated, "product_subcategory_id", ""), (subcategory, "product_subcategory_id", "product_category_id"),
+         (category, "product_category_id", "")], "modified_date", LEVEL_LEAD_DAYS)
+    return {"product_model": models, "product_subcategory": subcategories, "product_category": categories}
+
+
+def date_supply(orders: DataFrame, bill: DataFrame, vendor: DataFrame) -> dict[str, DataFrame]:
+    """Date purchase orders and bills of materials by their own dates, and vendors by their first order."""
+    return {
+        "purchase_order_header": backfill.stamp_own(orders, "order_date"),
+        "bill_of_materials": backfill.stamp_own(bill, "start_date"),
+        "vendor": backfill.stamp_from(vendor, orders, "vendor_id", "vendor_id", "order_date"),
+    }
 
 
 def backfill_staff(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -128,13 +180,4 @@ def backfill_epoch_lookups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def backfill_business_time(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every extract re-dated by the cascade, as long rows (table_name, row_key, modified_date)."""
-    dated = backfill_tables(_read(spark, source_dir, *EXTRACTS))
-    parts = [
-        df.select(F.lit(name).alias("table_name"), F.col(df.columns[0]).cast("long").alias("row_key"),
-                  "modified_date")
-        for name, df in dated.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return long_dates(backfill_tables(_read(spark, source_dir, *EXTRACTS)))

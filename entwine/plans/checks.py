@@ -27,6 +27,17 @@ REQUIRED = {
     "address": ("address_id", "address_line_1", "city", "state_province_id", "postal_code", "rowguid",
                 "modified_date"),
 }
+# Those of the supply extracts, which are checked when they are staged.
+SUPPLY_REQUIRED = {
+    "purchase_order_header": (
+        "purchase_order_id", "revision_number", "status", "employee_id", "vendor_id", "ship_method_id", "order_date",
+        "sub_total", "tax_amt", "freight", "modified_date",
+    ),
+    "bill_of_materials": (
+        "bill_of_materials_id", "component_id", "start_date", "unit_measure_code", "bom_level", "per_assembly_qty",
+        "modified_date",
+    ),
+}
 
 # Declared maximum text lengths, in characters.
 TEXT_LIMITS = {
@@ -35,6 +46,7 @@ TEXT_LIMITS = {
     "person": {"title": 8, "first_name": 50, "middle_name": 50, "last_name": 50, "suffix": 10},
     "address": {"address_line_1": 60, "address_line_2": 60, "city": 30, "postal_code": 15, "spatial_location": 44},
 }
+SUPPLY_TEXT_LIMITS = {"bill_of_materials": {"unit_measure_code": 3}}
 
 
 def value_rules(table: str, now: dt.datetime = DEFAULT_NOW) -> list[C.Rule]:
@@ -100,13 +112,31 @@ def value_rules(table: str, now: dt.datetime = DEFAULT_NOW) -> list[C.Rule]:
     if table == "sales_territory":
         return [C.lower_bound(c, 0, strict=False) for c in ("sales_ytd", "sales_last_year", "cost_ytd",
                                                             "cost_last_year")]
+    if table == "purchase_order_header":
+        return [
+            C.in_range("status", 1, 4),
+            C.date_order("order_date", "ship_date"),
+            C.lower_bound("sub_total", 0, strict=False),
+            C.lower_bound("tax_amt", 0, strict=False),
+        ]
+    if table == "bill_of_materials":
+        return [
+            C.date_order("start_date", "end_date", strict=True),
+            C.check("product_assembly_id", "product_assembly_id <> component_id"),
+            C.lower_bound("per_assembly_qty", 1, strict=False),
+            # A top assembly stands for itself; this rule alone fails on a missing value.
+            C.check("bom_level", "coalesce(if(product_assembly_id IS NULL, bom_level = 0 AND per_assembly_qty = 1, "
+                                 "bom_level >= 1), false)"),
+        ]
     return []
 
 
 def all_rules(table: str, now: dt.datetime = DEFAULT_NOW) -> list[C.Rule]:
     """Value rules, required columns and length limits of one extract."""
-    return (value_rules(table, now) + C.not_null(*REQUIRED.get(table, ()))
-            + C.text_fit(TEXT_LIMITS.get(table, {})))
+    # A column that the extract lacks is filled in before it is checked.
+    absent = [C.lower_bound("freight", 0, strict=False)] if table == "purchase_order_header" else []
+    return (value_rules(table, now) + absent + C.not_null(*(REQUIRED | SUPPLY_REQUIRED).get(table, ()))
+            + C.text_fit((TEXT_LIMITS | SUPPLY_TEXT_LIMITS).get(table, {})))
 
 
 def _long_findings(df: DataFrame, table: str, rules: list[C.Rule], label: str) -> DataFrame:
@@ -182,6 +212,13 @@ def check_reference_table_rules(spark: SparkSession, source_dir: str) -> DataFra
     return out
 
 
+def check_supply_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bills of materials and purchase orders that break their value rules."""
+    parts = [_long_findings(read_extract(spark, source_dir, t), t, value_rules(t), "rule")
+             for t in ("bill_of_materials", "purchase_order_header")]
+    return parts[0].unionByName(parts[1])
+
+
 def check_unique_rowguid(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row identifiers held by more than one order line row."""
     return C.check_unique(read_extract(spark, source_dir, "sales_order_detail").select("rowguid"), ["rowguid"])

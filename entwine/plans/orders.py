@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entwine.operators import history
+from entwine.operators import arrivals, history
 from entwine.operators.columns import lifecycle_timestamps
 from entwine.operators.latest import latest_per_key
 from entwine.plans import model
@@ -114,3 +114,10 @@ def sales_order_changes_between(spark: SparkSession, source_dir: str,
     return both.select("sales_order_key", change.alias("change"),
                        *[F.col(f"{c}_{side}") for c in COMPARED for side in ("before", "after")]).where(
         F.col("change").isNotNull())
+
+
+def late_arriving_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order feed rows that came after an earlier load batch had brought a newer row of their order."""
+    log = read_extract(spark, source_dir, "sales_order_delivery")
+    return arrivals.late_rows(log, "sales_order_id", "batch_id", "modified_date").select(
+        "batch_id", "sales_order_id", "revision_number", "modified_date", "newest_loaded")

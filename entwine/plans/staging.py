@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from entwine.functions.hierarchy import decode_hierarchy
 from entwine.operators import constraints as C
-from entwine.operators.columns import drop_computed
+from entwine.operators.columns import apply_defaults, drop_computed
 from entwine.plans.checks import DEFAULT_NOW, all_rules
 from entwine.session import run_dir
-from entwine.sources.extracts import COMPUTED_COLUMNS, EXTRACTS, read_extract
+from entwine.sources.extracts import ABSENT_COLUMNS, COMPUTED_COLUMNS, EXTRACTS, read_extract
 from entwine.sources.tables import read_written, stage_tables, staged_name, write_table
 
 DEFAULT_SYSTEM = "src"
@@ -33,6 +33,11 @@ def prepare(table: str, df: DataFrame) -> DataFrame:
     return drop_computed(df, COMPUTED_COLUMNS.get(table, ()))
 
 
+def complete(table: str, df: DataFrame, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """An extract with the columns that only the source has, at their declared defaults."""
+    return apply_defaults(df, {c: F.lit(value).cast(kind) for c, (kind, value) in ABSENT_COLUMNS.get(table, {}).items()}, now)
+
+
 def stage(spark: SparkSession, source_dir: str, tables: list[str], system: str = DEFAULT_SYSTEM,
           now: dt.datetime = DEFAULT_NOW, root: str | None = None,
           sizes: dict[str, int] | None = None, each_alone: bool = False) -> tuple[DataFrame, dict[str, str]]:
@@ -50,7 +55,7 @@ def stage(spark: SparkSession, source_dir: str, tables: list[str], system: str =
     rows = []
     clean = {}
     for t in tables:
-        df = read_extract(spark, source_dir, t)
+        df = complete(t, read_extract(spark, source_dir, t), now)
         rules = all_rules(t, now)
         found = C.count_violations(df, rules, with_rows=True).collect()
         if sizes is not None:
@@ -104,6 +109,11 @@ def stage_reference_tables(spark: SparkSession, source_dir: str) -> DataFrame:
                                      "sales_territory"])[0]
 
 
+def stage_supply(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fill in the freight that purchase orders lack, then validate and stage them and the bills of materials."""
+    return stage(spark, source_dir, ["purchase_order_header", "bill_of_materials"])[0]
+
+
 def seed_staging(spark: SparkSession, source_dir: str, system: str = DEFAULT_SYSTEM) -> DataFrame:
     """Stage all twelve extracts, refusing each table that breaks a rule.
 

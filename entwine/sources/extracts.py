@@ -1,4 +1,4 @@
-"""The twelve operational extracts: declared schemas, domains and readers.
+"""The operational extracts: declared schemas, domains and readers.
 
 Each extract is one Parquet file (or folder) named after the table in a source
 folder. The declared schema is the column order and types of the extract as it
@@ -80,6 +80,23 @@ EXTRACT_DDL: dict[str, str] = {
         "unit_price_discount DECIMAL(19,4), line_total DECIMAL(38,6), rowguid STRING, "
         "modified_date TIMESTAMP_NTZ"
     ),
+    "purchase_order_header": (
+        "purchase_order_id BIGINT, revision_number SMALLINT, status SMALLINT, employee_id BIGINT, "
+        "vendor_id BIGINT, ship_method_id INT, order_date TIMESTAMP_NTZ, ship_date TIMESTAMP_NTZ, "
+        "sub_total DECIMAL(19,4), tax_amt DECIMAL(19,4), total_due DECIMAL(19,4), modified_date TIMESTAMP_NTZ"
+    ),
+    "bill_of_materials": (
+        "bill_of_materials_id BIGINT, product_assembly_id BIGINT, component_id BIGINT, start_date TIMESTAMP_NTZ, "
+        "end_date TIMESTAMP_NTZ, unit_measure_code STRING, bom_level SMALLINT, per_assembly_qty DECIMAL(8,2), "
+        "modified_date TIMESTAMP_NTZ"
+    ),
+    "business_entity_address": (
+        "business_entity_id BIGINT, address_id BIGINT, address_type_id BIGINT, rowguid STRING, "
+        "modified_date TIMESTAMP_NTZ"
+    ),
+    "sales_order_delivery": (
+        "sales_order_id BIGINT, revision_number SMALLINT, batch_id BIGINT, modified_date TIMESTAMP_NTZ"
+    ),
 }
 
 # Business domain of each extract; the staged name is <system>__<domain>__<name>.
@@ -89,6 +106,8 @@ EXTRACT_DOMAIN: dict[str, str] = {
     "employee": "human_resources",
     "product": "production",
     "product_list_price_history": "production",
+    "bill_of_materials": "production",
+    "purchase_order_header": "purchasing",
     "sales_territory": "sales",
     "special_offer": "sales",
     "sales_person": "sales",
@@ -105,11 +124,19 @@ STAGED_NAME: dict[str, str] = {"sales_customer": "customer"}
 COMPUTED_COLUMNS: dict[str, tuple[str, ...]] = {
     "sales_order_header": ("sales_order_number", "total_due"),
     "sales_order_detail": ("line_total",),
+    "purchase_order_header": ("total_due",),
     "sales_customer": ("account_number",),
     "employee": ("organization_level",),
 }
 
-EXTRACTS: tuple[str, ...] = tuple(EXTRACT_DDL)
+# Columns that the source has and the extract lacks, with their type and declared default.
+ABSENT_COLUMNS: dict[str, dict[str, tuple[str, str]]] = {
+    "purchase_order_header": {"freight": ("DECIMAL(19,4)", "0.00")},
+}
+
+# Extracts that are staged by jobs of their own or only read.
+SEPARATE = ("purchase_order_header", "bill_of_materials", "business_entity_address", "sales_order_delivery")
+EXTRACTS: tuple[str, ...] = tuple(t for t in EXTRACT_DDL if t not in SEPARATE)
 
 
 def extract_columns(name: str) -> list[str]:

@@ -12,6 +12,7 @@ import duckdb
 TABLES = (
     "sales_territory", "special_offer", "product", "product_list_price_history", "person", "address",
     "employee", "sales_person", "store", "sales_customer", "sales_order_header", "sales_order_detail",
+    "purchase_order_header", "bill_of_materials", "business_entity_address", "sales_order_delivery",
     "region", "nation", "customer", "supplier", "part", "orders", "lineitem",
 )
 
