@@ -2,9 +2,11 @@
 
 Lines are sets of word shingles. Two lines match when their Jaccard similarity reaches four fifths. Lines that
 similar share one of the first few tokens of any common order. A first pass, in order of hashes, leaves the few lines
-that share such a token at all. Where many lines share one, their tokens are counted and ordered again, rare ones first,
-so that lines that differ in a few words no longer meet over what they have in common. The sizes of two lines, and where in them the shared token
-stands, rule out most other pairs before the sets are compared. Everything is made of built-in DataFrame operations.
+that share such a token at all. Each is compared with the earliest line it meets, which settles nearly all copies. Where
+many lines share a token and some are not settled, their tokens are counted and ordered again, rare ones first, so that
+lines that differ in a few words no longer meet over what they have in common. The sizes of two lines, and where in them
+the shared token stands, rule out most other pairs before lines are paired at all. Everything is made of built-in
+DataFrame operations.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entwine.llm.binding import bind
-from entwine.session import shared_dir
+from entwine.session import run_dir
 from entwine.sources.extracts import read_table
 
 SHINGLE_WORDS = 5
@@ -21,8 +23,6 @@ SHINGLE_WORDS = 5
 PART, WHOLE = 4, 5
 # Lines that may meet over one token before they are compared in order of rarity instead; both ways find every pair.
 MEETING_LINES = 20
-# Tables of at most so many rows, of two numbers and a short list each, are joined by broadcast.
-BROADCAST_ROWS = 1_000_000
 
 
 def line_words(line: Column) -> Column:
@@ -39,7 +39,7 @@ def shingles(words: Column) -> Column:
 
 
 def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """One row per line: its place in the corpus, a hash of its words, and its shingles.
+    """One row per line: its place in the corpus, a hash of its words, and the hashes of the words.
 
     Rows that repeat both key and text are the same document. A blank line is only equal to itself.
     """
@@ -47,16 +47,16 @@ def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
                        F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
     rows = rows.select("key", "version", "line_no", line_words(F.col("line")).alias("words"))
     place = F.struct(F.col("key").isNull().alias("last"), "key", "version", "line_no")
-    blank = F.size("words") == 0
-    return rows.select(
-        place.alias("place"),
-        F.when(blank, F.xxhash64("key", "version", "line_no", F.lit("blank"))).otherwise(F.xxhash64("words")).alias("hash"),
-        shingles(F.col("words")).alias("tokens"),
-    )
+    hashed = F.when(F.size("words") == 0, F.xxhash64("key", "version", "line_no", F.lit("blank"))).otherwise(
+        F.xxhash64("words"))
+    return rows.select(place.alias("place"), hashed.alias("hash"), "words")
 
 
-def _small(table: DataFrame) -> DataFrame:
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+def _saved(table: DataFrame) -> DataFrame:
+    """The table, written to the shared folder, so that Spark knows its size when it plans a join."""
+    path = run_dir(table.sparkSession, "lines")
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
 
 
 def _prefix(tokens: Column) -> Column:
@@ -69,37 +69,44 @@ def _enough(common: Column, sizes: Column) -> Column:
     return common * (PART + WHOLE) >= sizes * PART
 
 
-def _sharing(lines: DataFrame) -> DataFrame:
-    """Each different line whose prefix shares a token with another line's, once, at its first place.
-
-    ``tokens`` are cut to 32 bits here, which is enough to compare two sets. ``met`` are the shared tokens of few lines
-    and where they stand; ``crowded`` tells whether there are others.
-    """
-    low = F.lit(0xFFFFFFFF)
-    line = F.col("hash").bitwiseAND(low)
-    shared = (
-        lines.select(line.alias("line"), F.explode(_prefix(F.col("tokens"))).alias("token")).groupBy("token")
-        .agg(F.min("line").alias("a"), F.max("line").alias("b"), F.count("*").alias("n")).where("a <> b")
-        .select("token", (F.col("n") > MEETING_LINES).alias("crowd")).checkpoint()
-    )
-    short = F.transform("tokens", lambda t: (t.bitwiseAND(low) - (1 << 31)).cast("int"))
-    return (
-        lines.select("hash", "place", short.alias("short"), _prefix(F.col("tokens")).alias("prefix"))
-        .select("hash", "place", "short", F.posexplode("prefix").alias("at", "token"))
-        .join(_small(shared), "token").groupBy("hash").agg(
-            F.min("place").alias("place"), F.first("short").alias("tokens"), F.max("crowd").alias("crowded"),
-            F.collect_set(F.when(~F.col("crowd"), F.struct("token", "at"))).alias("met")).checkpoint()
-    )
+def _sharing(known: DataFrame) -> DataFrame:
+    """Prefix tokens that different lines share: ``hash, token, place, size, at``, once for each different line."""
+    tokens = known.select("hash", "place", "size", F.posexplode("prefix").alias("at", "token"))
+    shared = _saved(tokens.groupBy("token").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where(
+        "a <> b").select("token"))
+    return _saved(tokens.join(shared, "token").groupBy("hash", "token").agg(
+        F.min("place").alias("place"), F.first("size").alias("size"), F.first("at").alias("at")))
 
 
 def _by_rarity(sets: DataFrame) -> DataFrame:
-    """Prefix tokens of the crowded lines, in order of how many of them hold each token."""
-    each = sets.where("crowded").select("hash", F.explode("tokens").alias("token"))
+    """Prefix tokens of the given lines, in order of how many of them hold each token."""
+    each = sets.select("hash", F.explode("tokens").alias("token"))
     counts = each.groupBy("token").agg(F.count("*").alias("n")).where("n > 1")
     ranked = each.join(counts, "token", "left").groupBy("hash").agg(
         F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "token"))).alias("ranked"))
-    return ranked.select("hash", F.posexplode(_prefix(F.col("ranked"))).alias("at", "t")).where("t.n > 1").select(
-        "hash", F.lit(True).alias("rare"), F.col("t.token").cast("long").alias("token"), "at")
+    prefix = ranked.select("hash", F.posexplode(_prefix(F.col("ranked"))).alias("at", "t")).where("t.n > 1")
+    return prefix.select("hash", "t.token", "at").join(
+        sets.select("hash", "place", F.size("tokens").alias("size")), "hash")
+
+
+def _pairs(late: DataFrame, rows: DataFrame) -> DataFrame:
+    """Lines of ``late`` with the earlier lines that may be similar: ``later, earlier``.
+
+    Size and place of the shared token decide whether two lines can be similar. That is settled between kinds of lines, not
+    lines, so that many lines that share a token and nothing else are never paired.
+    """
+    kind = lambda table, side: table.select(
+        "token", F.col("size").alias(f"{side}_size"), F.col("at").alias(f"{side}_at"))
+    x, y = F.col("x_size"), F.col("y_size")
+    kinds = kind(late, "x").distinct().join(kind(rows, "y").distinct(), "token").where(
+        (x * WHOLE >= y * PART) & (y * WHOLE >= x * PART) & _enough(F.least(x - F.col("x_at"), y - F.col("y_at")), x + y))
+    side = lambda table, side, line: table.select(
+        "token", F.col("size").alias(f"{side}_size"), F.col("at").alias(f"{side}_at"),
+        F.col("hash").alias(line), F.col("place").alias(f"{side}_place"))
+    return (
+        side(late, "x", "later").join(kinds, ["token", "x_size", "x_at"])
+        .join(side(rows, "y", "earlier"), ["token", "y_size", "y_at"])
+        .where("y_place < x_place").select("later", "earlier").distinct())
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -110,27 +117,27 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         F.size("later_tokens") + F.size("earlier_tokens"))).select(F.col("later").alias("hash")).distinct()
 
 
-def near_repeats(lines: DataFrame) -> DataFrame:
+def near_repeats(known: DataFrame, lines: DataFrame) -> DataFrame:
     """Hashes of all lines with a similar line of other words at an earlier place."""
-    sets = _sharing(lines)
-    few = sets.select("hash", F.explode("met").alias("m")).select("hash", F.lit(False).alias("rare"), "m.*")
-    rows = few.unionByName(_by_rarity(sets)).join(
-        sets.select("hash", "place", F.size("tokens").alias("size")), "hash").checkpoint()
+    rows = _sharing(known)
+    # Only now are all shingles of a line needed, and only of lines that share one.
+    first_places = _saved(rows.select("hash", "place").distinct())
+    sets = _saved(lines.join(first_places, ["hash", "place"]).select("hash", "place", shingles(F.col("words")).alias("tokens")))
 
     # The earliest line that a line meets settles it in most cases, also in large groups of similar lines.
-    first = rows.groupBy("rare", "token").agg(F.min(F.struct("place", "hash")).alias("first"))
-    leaders = rows.join(first, ["rare", "token"]).groupBy(F.col("hash").alias("later")).agg(
-        F.min("first").alias("first")).select("later", F.col("first.hash").alias("earlier"))
-    settled = _verified(leaders.where("later <> earlier"), sets).checkpoint()
-
-    x, y = rows.join(settled, "hash", "left_anti").alias("x"), rows.alias("y")
-    # A pair counts at the first token it shares; only that one and those after it can be common.
-    most = F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at"))
-    pairs = x.join(y, (
-        (F.col("x.token") == F.col("y.token")) & (F.col("x.rare") == F.col("y.rare")) & (F.col("y.place") < F.col("x.place"))
-        & (F.col("x.size") * WHOLE >= F.col("y.size") * PART) & (F.col("y.size") * WHOLE >= F.col("x.size") * PART)
-        & _enough(most, F.col("x.size") + F.col("y.size"))))
-    pairs = pairs.select(F.col("x.hash").alias("later"), F.col("y.hash").alias("earlier")).distinct()
+    groups = rows.groupBy("token").agg(F.min(F.struct("place", "hash")).alias("first"), F.count("*").alias("lines"))
+    met = rows.join(groups, "token")
+    leaders = met.groupBy(F.col("hash").alias("later")).agg(F.min("first").alias("first")).select(
+        "later", F.col("first.hash").alias("earlier"))
+    settled = _saved(_verified(leaders.where("later <> earlier"), sets))
+
+    late = _saved(met.where("hash <> first.hash").join(settled, "hash", "left_anti"))
+    few = late.where(F.col("lines") <= MEETING_LINES)
+    pairs = _pairs(few, rows.join(few.select("token").distinct(), "token", "left_semi"))
+    crowds = late.where(F.col("lines") > MEETING_LINES)
+    crowded = rows.join(crowds.select("token").distinct(), "token", "left_semi").select("hash").distinct()
+    ranked = _saved(_by_rarity(sets.join(crowded, "hash", "left_semi")))
+    pairs = pairs.union(_pairs(ranked.join(crowds.select("hash").distinct(), "hash", "left_semi"), ranked)).distinct()
     return settled.union(_verified(pairs, sets))
 
 
@@ -141,17 +148,17 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     whose lines are all removed becomes empty; NULL stays NULL, and empty stays empty. All rows stay, repeated ones
     alike, with their other columns; an existing ``removed_lines`` is replaced.
     """
-    shared_dir(docs.sparkSession)
     lines = _lines(docs, key, text)
-    firsts = lines.groupBy("hash").agg(F.min("place").alias("place"))
-    kept = (
-        firsts.join(near_repeats(lines), "hash", "left_anti")
+    tokens = bind(shingles(F.col("words")), lambda t: F.struct(F.size(t).alias("size"), _prefix(t).alias("prefix")))
+    known = _saved(lines.select("hash", "place", tokens.alias("t")).select("hash", "place", "t.*"))
+    firsts = known.groupBy("hash").agg(F.min("place").alias("place"))
+    kept = _saved(
+        firsts.join(near_repeats(known, lines), "hash", "left_anti")
         .groupBy(F.col("place.key").alias("__key"), F.col("place.version").alias("__version"))
-        .agg(F.sort_array(F.collect_list("place.line_no")).alias("__kept")).checkpoint()
-    )
+        .agg(F.sort_array(F.collect_list("place.line_no")).alias("__kept")))
     columns = [c for c in docs.columns if c != "removed_lines"]
     joined = docs.select(*columns, F.xxhash64(text).alias("__hash")).join(
-        _small(kept), F.col(key).eqNullSafe(F.col("__key")) & (F.col("__hash") == F.col("__version")), "left")
+        kept, F.col(key).eqNullSafe(F.col("__key")) & (F.col("__hash") == F.col("__version")), "left")
     numbers = F.coalesce("__kept", F.array().cast("array<int>"))
     left = bind(F.split(text, "\n"), lambda lines: F.array_join(F.transform(numbers, lambda i: lines[i]), "\n"))
     removed = F.when(F.col(text).isNull(), 0).otherwise(F.size(F.split(text, "\n")) - F.size(numbers))
