@@ -69,13 +69,14 @@ def _enough(common: Column, sizes: Column) -> Column:
     return common * (PART + WHOLE) >= sizes * PART
 
 
-def _sharing(known: DataFrame) -> DataFrame:
-    """Prefix tokens that different lines share: ``hash, token, place, size, at``, once for each different line."""
-    tokens = known.select("hash", "place", "size", F.posexplode("prefix").alias("at", "token"))
-    shared = _saved(tokens.groupBy("token").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where(
-        "a <> b").select("token"))
-    return _saved(tokens.join(shared, "token").groupBy("hash", "token").agg(
-        F.min("place").alias("place"), F.first("size").alias("size"), F.first("at").alias("at")))
+def _sharing(known: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Prefix tokens that different lines share: ``hash, token, size, at, place``, once for each different line."""
+    # Dealt out once by token, both to find the shared ones and to keep them.
+    tokens = known.select("hash", "size", F.posexplode("prefix").alias("at", "token")).repartition("token")
+    shared = tokens.groupBy("token").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a <> b").select("token")
+    kept = tokens.join(shared.hint("shuffle_hash"), "token").groupBy("hash", "token").agg(
+        F.first("size").alias("size"), F.first("at").alias("at"))
+    return _saved(kept.join(firsts, "hash"))
 
 
 def _by_rarity(sets: DataFrame) -> DataFrame:
@@ -117,12 +118,15 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         F.size("later_tokens") + F.size("earlier_tokens"))).select(F.col("later").alias("hash")).distinct()
 
 
-def near_repeats(known: DataFrame, lines: DataFrame) -> DataFrame:
+def near_repeats(known: DataFrame, firsts: DataFrame, lines: DataFrame) -> DataFrame:
     """Hashes of all lines with a similar line of other words at an earlier place."""
-    rows = _sharing(known)
-    # Only now are all shingles of a line needed, and only of lines that share one.
-    first_places = _saved(rows.select("hash", "place").distinct())
-    sets = _saved(lines.join(first_places, ["hash", "place"]).select("hash", "place", shingles(F.col("words")).alias("tokens")))
+    rows = _sharing(known, firsts)
+    # Only now are all shingles of a line needed, and only of lines that share one, at their first place. A hash of line and
+    # place finds them; should another line have the same one, it is only compared in vain.
+    spot = F.xxhash64("hash", "place").alias("spot")
+    spots = _saved(rows.select(spot).distinct())
+    sets = _saved(lines.select("hash", "place", "words", spot).join(spots, "spot", "left_semi").select(
+        "hash", "place", shingles(F.col("words")).alias("tokens")))
 
     # The earliest line that a line meets settles it in most cases, also in large groups of similar lines.
     groups = rows.groupBy("token").agg(F.min(F.struct("place", "hash")).alias("first"), F.count("*").alias("lines"))
@@ -151,9 +155,9 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     lines = _lines(docs, key, text)
     tokens = bind(shingles(F.col("words")), lambda t: F.struct(F.size(t).alias("size"), _prefix(t).alias("prefix")))
     known = _saved(lines.select("hash", "place", tokens.alias("t")).select("hash", "place", "t.*"))
-    firsts = known.groupBy("hash").agg(F.min("place").alias("place"))
+    firsts = _saved(known.groupBy("hash").agg(F.min("place").alias("place")))
     kept = _saved(
-        firsts.join(near_repeats(known, lines), "hash", "left_anti")
+        firsts.join(near_repeats(known, firsts, lines), "hash", "left_anti")
         .groupBy(F.col("place.key").alias("__key"), F.col("place.version").alias("__version"))
         .agg(F.sort_array(F.collect_list("place.line_no")).alias("__kept")))
     columns = [c for c in docs.columns if c != "removed_lines"]
