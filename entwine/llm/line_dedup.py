@@ -23,6 +23,8 @@ SHINGLE_WORDS = 5
 PART, WHOLE = 4, 5
 # Lines that may meet over one token before they are compared in order of rarity instead; both ways find every pair.
 MEETING_LINES = 20
+# Tables that take no more memory are joined by broadcast, so that the text beside them is not shuffled.
+BROADCAST_BYTES = 64_000_000
 
 
 def line_words(line: Column) -> Column:
@@ -59,6 +61,12 @@ def _saved(table: DataFrame) -> DataFrame:
     return table.sparkSession.read.parquet(path)
 
 
+def _small(table: DataFrame, row_bytes: Column) -> DataFrame:
+    """The table, to be broadcast if its rows together are small enough."""
+    size = table.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(table) if size <= BROADCAST_BYTES else table
+
+
 def _prefix(tokens: Column) -> Column:
     """The first tokens of an ordered set, one of which every similar set has among its own."""
     return bind(tokens, lambda t: F.slice(t, 1, F.size(t) - F.ceil(F.size(t) * PART / WHOLE).cast("int") + 1))
@@ -125,7 +133,8 @@ def near_repeats(known: DataFrame, firsts: DataFrame, lines: DataFrame) -> DataF
     # place finds them; should another line have the same one, it is only compared in vain.
     spot = F.xxhash64("hash", "place").alias("spot")
     spots = _saved(rows.select(spot).distinct())
-    sets = _saved(lines.select("hash", "place", "words", spot).join(spots, "spot", "left_semi").select(
+    sets = _saved(lines.select("hash", "place", "words", spot).join(
+        _small(spots, F.lit(24)), "spot", "left_semi").select(
         "hash", "place", shingles(F.col("words")).alias("tokens")))
 
     # The earliest line that a line meets settles it in most cases, also in large groups of similar lines.
@@ -162,7 +171,7 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
         .agg(F.sort_array(F.collect_list("place.line_no")).alias("__kept")))
     columns = [c for c in docs.columns if c != "removed_lines"]
     joined = docs.select(*columns, F.xxhash64(text).alias("__hash")).join(
-        kept, F.col(key).eqNullSafe(F.col("__key")) & (F.col("__hash") == F.col("__version")), "left")
+        _small(kept, F.lit(64) + 4 * F.size("__kept")), F.col(key).eqNullSafe(F.col("__key")) & (F.col("__hash") == F.col("__version")), "left")
     numbers = F.coalesce("__kept", F.array().cast("array<int>"))
     left = bind(F.split(text, "\n"), lambda lines: F.array_join(F.transform(numbers, lambda i: lines[i]), "\n"))
     removed = F.when(F.col(text).isNull(), 0).otherwise(F.size(F.split(text, "\n")) - F.size(numbers))
