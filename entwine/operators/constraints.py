@@ -101,6 +101,12 @@ def find_violations(df: DataFrame, keep: Iterable[str], rules: Sequence[Rule], l
     return df.select(*keep, F.explode(failed).alias(label))
 
 
+def mark_violations(df: DataFrame, rules: Sequence[Rule], column: str = "broken_rules") -> DataFrame:
+    """Every row with the labels of the rules it breaks; an empty list marks a valid row."""
+    labels = [F.when(r.violated(), F.lit(r.label)) for r in rules]
+    return df.withColumn(column, F.array_compact(F.array(*labels)) if labels else F.array().cast("array<string>"))
+
+
 def count_violations(df: DataFrame, rules: Sequence[Rule], with_rows: bool = False) -> DataFrame:
     """``(rule, violations)`` for every rule, zero counts included, in one aggregate.
 

@@ -9,6 +9,7 @@ territories the first sales order overall (the epoch). Row counts never change.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,12 +23,31 @@ PRODUCT_LEAD_DAYS = 30
 # Days each level of the catalogue is dated before the earliest of the level below.
 LEVEL_LEAD_DAYS = 7
 
+# The tables that a table's dates are taken from, beside its own columns.
+DATED_FROM = {
+    "sales_order_detail": ("sales_order_header",),
+    "sales_customer": ("sales_order_header",),
+    "sales_territory": ("sales_order_header",),
+    "store": ("sales_customer",),
+    "sales_person": ("employee",),
+    "person": ("employee", "sales_customer"),
+    "business_entity_address": ("person",),
+    "address": ("business_entity_address",),
+}
 
-def backfill_tables(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+
+def dating_sources(table: str) -> set[str]:
+    """``table`` and all tables that its business dates come from, directly or through others."""
+    return {table}.union(*map(dating_sources, DATED_FROM.get(table, ())))
+
+
+def backfill_tables(tables: dict[str, DataFrame],
+                    keep: Callable[[str, DataFrame], DataFrame] = lambda name, df: df) -> dict[str, DataFrame]:
     """Run the whole cascade over a dict of extracts; returns the re-dated tables.
 
-    Tables without a rule here (addresses, whose rule needs the address bridge)
-    keep their loaded dates.
+    Addresses are dated through the address bridge where it is given, and keep their loaded dates without it.
+    ``keep`` receives each dated table that others take dates from and returns what they read, for example the same
+    rows once written.
     """
     header = tables["sales_order_header"]
     out = dict(tables)
@@ -40,12 +60,17 @@ def backfill_tables(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     out["employee"] = backfill.stamp_own(tables["employee"], "hire_date")
     out["sales_person"] = backfill.stamp_from(
         tables["sales_person"], tables["employee"], "business_entity_id", "business_entity_id", "hire_date")
-    customers = backfill.stamp_from(tables["sales_customer"], header, "customer_id", "customer_id", "order_date")
+    customers = keep("sales_customer", backfill.stamp_from(
+        tables["sales_customer"], header, "customer_id", "customer_id", "order_date"))
     out["sales_customer"] = customers
     out["store"] = backfill.stamp_from(tables["store"], customers, "business_entity_id", "store_id", "modified_date")
     people = backfill.stamp_from(
         tables["person"], tables["employee"], "business_entity_id", "business_entity_id", "hire_date")
-    out["person"] = backfill.stamp_if_earlier(people, customers, "business_entity_id", "person_id", "modified_date")
+    out["person"] = keep("person", backfill.stamp_if_earlier(
+        people, customers, "business_entity_id", "person_id", "modified_date"))
+    if "business_entity_address" in tables:
+        out["business_entity_address"], out["address"] = date_addresses(
+            tables["business_entity_address"], tables["address"], out["person"])
     out["sales_territory"] = backfill.stamp_epoch(tables["sales_territory"], header, "order_date")
     return out
 
@@ -109,16 +134,19 @@ def long_dates(tables: dict[str, DataFrame]) -> DataFrame:
         for name, df in tables.items()))
 
 
+def date_addresses(bridge: DataFrame, address: DataFrame, people: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Bridge rows dated by their person, and addresses by their earliest bridge row."""
+    bridge = backfill.stamp_from(bridge, people, "business_entity_id", "business_entity_id", "modified_date")
+    return bridge, backfill.stamp_from(address, bridge, "address_id", "address_id", "modified_date")
+
+
 def backfill_addresses(spark: SparkSession, source_dir: str) -> DataFrame:
     """Date addresses by the earliest business date of the people linked to them, through the address bridge.
 
     A bridge row of an entity that is no person keeps its loaded date, which still counts for its address.
     """
     t = _read(spark, source_dir, "business_entity_address", "address")
-    people = dated_people(spark, source_dir)
-    bridge = backfill.stamp_from(t["business_entity_address"], people, "business_entity_id", "business_entity_id",
-                                 "modified_date")
-    address = backfill.stamp_from(t["address"], bridge, "address_id", "address_id", "modified_date")
+    bridge, address = date_addresses(t["business_entity_address"], t["address"], dated_people(spark, source_dir))
     return long_dates({"address": address, "business_entity_address": bridge})
 
 

@@ -7,16 +7,21 @@ their stages side by side on the same executors.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from entwine.operators.constraints import mark_violations
 from entwine.plans import entities, model
-from entwine.plans.backfills import backfill_tables
-from entwine.plans.staging import prepare
-from entwine.sources.extracts import read_extract
-from entwine.sources.tables import default_root, read_written, write_table
+from entwine.plans.backfills import backfill_tables, dating_sources
+from entwine.plans.checks import DEFAULT_NOW, all_rules
+from entwine.plans.staging import STAGING_NAMESPACE, prepare, stage
+from entwine.sources.extracts import EXTRACTS, read_extract
+from entwine.sources.tables import create_namespace, default_root, read_written, write_table
 
 DEFAULT_NAMESPACE = "warehouse"
 DATED_NAMESPACE = "warehouse_dated"
@@ -73,6 +78,11 @@ def write_warehouse(spark: SparkSession, source_dir: str, namespace: str = DEFAU
     return write_all(spark, tables, root, namespace)
 
 
+# The extract that each entity and relationship is built from.
+SOURCES = ({f"entity_{spec.name}": spec.table for spec in model.ENTITIES.values()}
+           | {name: spec.table for name, spec in model.RELATIONSHIPS.items()})
+
+
 def dated_model(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Entities and relationships built from staged, backfilled extracts."""
     out = {}
@@ -86,12 +96,47 @@ def dated_model(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def build_warehouse(spark: SparkSession, source_dir: str, namespace: str = DATED_NAMESPACE,
-                    root: str | None = None) -> DataFrame:
-    """Stage (drop computed columns, decode), backfill business dates, build and write the model."""
+                    root: str | None = None, now: dt.datetime = DEFAULT_NOW, whole_tables: bool = False) -> DataFrame:
+    """Validate the extracts, date them by business dates, and build and write the model from what is valid.
+
+    Rows that break a rule take no part in the model; table ``rejected_rows`` holds them as JSON, with their extract
+    and the rules they break. With ``whole_tables`` one such row refuses its whole extract; then every entity and
+    relationship is absent that is built from a refused extract or takes its dates from one.
+
+    One row per table: ``table_name``, ``rows``, and for an absent table no rows but the refused extracts in
+    ``refused``.
+    """
     root = root or default_root(spark, "warehouse")
-    names = ["sales_order_header", "sales_order_detail", "sales_customer", "store", "person", "employee",
-             "sales_person", "product", "product_list_price_history", "sales_territory", "special_offer",
-             "address"]
-    staged = {t: prepare(t, read_extract(spark, source_dir, t)) for t in names}
-    dated = backfill_tables(staged)
-    return write_all(spark, dated_model(dated), root, namespace)
+    create_namespace(spark, root, namespace)
+    extracts = {t: read_extract(spark, source_dir, t) for t in (*EXTRACTS, "business_entity_address")}
+    rejected = []
+    if whole_tables:
+        written = stage(spark, source_dir, list(extracts), now=now, root=root, each_alone=True)[1]
+        staged = {t: read_written(spark, root, STAGING_NAMESPACE, name) for t, name in written.items()}
+    else:
+        staged = {}
+        for t, df in extracts.items():
+            marked = mark_violations(df, all_rules(t, now))
+            staged[t] = prepare(t, marked.where(F.size("broken_rules") == 0).drop("broken_rules"))
+            rejected.append(marked.where(F.size("broken_rules") > 0).select(
+                F.lit(t).alias("table_name"), "broken_rules", F.to_json(F.struct(*df.columns)).alias("row")))
+    refused = {t: sorted(dating_sources(t) - set(staged)) for t in extracts}
+
+    def written_once(table: str, df: DataFrame) -> DataFrame:
+        if refused[table]:
+            return df
+        write_table(df, root, f"{namespace}_extracts", table)
+        return read_written(spark, root, f"{namespace}_extracts", table)
+
+    # A refused extract stands in the cascade without rows; nothing that reads it is kept.
+    empty = {t: prepare(t, df).where(F.lit(False)) for t, df in extracts.items() if t not in staged}
+    dated = backfill_tables(staged | empty, written_once)
+    valid = {t: df for t, df in dated.items() if not refused[t]}
+    aside = {"rejected_rows": reduce(DataFrame.union, rejected)} if rejected else {}
+    report = write_all(spark, dated_model(valid) | aside, root, namespace)
+    absent = [(name, None, ", ".join(refused[t])) for name, t in SOURCES.items() if refused.get(t)]
+    for name, *_ in absent:
+        # An earlier run may have found the extract valid.
+        spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{name}`")
+    return report.withColumn("refused", F.lit(None).cast("string")).union(
+        spark.createDataFrame(absent, "table_name string, rows bigint, refused string"))

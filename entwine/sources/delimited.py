@@ -1,8 +1,8 @@
 """Headerless tab-delimited extracts with CSV quoting, read by position.
 
 An unquoted empty field is NULL and a quoted empty field ``""`` is the empty
-string; fields holding a tab, newline or quote are quoted with inner quotes
-doubled. Reading takes every field as text and casts it to the declared type;
+string; fields holding a tab, line end, quote or backslash are quoted with inner
+quotes doubled. Reading takes every field as text and casts it to the declared type;
 one field that does not cast, or one row with the wrong number of fields, fails
 the whole load.
 """
@@ -16,29 +16,33 @@ from pyspark.sql.types import StringType, StructField, StructType
 # A character no extract holds, so only an unquoted empty field reads as NULL.
 _NULL_MARK = "\u0000"
 
-TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+_NEEDS_QUOTES = r"[\t\r\n\"\\]"
 
 _COMMON = {
     "sep": "\t", "quote": '"', "escape": '"', "header": "false",
-    # Blanks are data: never trim them, on writing or reading.
+    # Blanks are data: never trim them.
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
 }
 
 
+def _as_field(value: Column) -> Column:
+    """A value as it stands in the file: NULL is nothing at all, an empty text a pair of quotes."""
+    text = value.cast("string")
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.isNull(), "").when((text == "") | text.rlike(_NEEDS_QUOTES), quoted).otherwise(text)
+
+
 def write_delimited(df: DataFrame, path: str, encoding: str = "UTF-8", mode: str = "errorifexists") -> None:
-    """Write ``df`` as headerless tab-delimited text in column order."""
-    (
-        df.write.mode(mode)
-        .options(**_COMMON)
-        .option("nullValue", "")
-        .option("emptyValue", '""')
-        .option("timestampNTZFormat", TIMESTAMP_FORMAT)
-        .option("timestampFormat", TIMESTAMP_FORMAT)
-        .option("dateFormat", "yyyy-MM-dd")
-        .option("encoding", encoding)
-        .option("lineSep", "\n")
-        .csv(path)
-    )
+    """Write ``df`` as headerless tab-delimited text in column order.
+
+    Spark's own CSV writer leaves a field unquoted whose only special character is a backslash, which loaders that
+    take backslashes for escapes misread; so the lines are put together here.
+    """
+    line = F.concat_ws("\t", *[_as_field(F.col(f"`{c}`")) for c in df.columns])
+    if encoding.upper() != "UTF-8":
+        # The text writer puts out a string's bytes as they are.
+        line = F.encode(line, encoding).cast("string")
+    df.select(line.alias("value")).write.mode(mode).option("lineSep", "\n").text(path)
 
 
 def _checked_cast(text: Column, name: str, data_type) -> Column:

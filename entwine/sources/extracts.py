@@ -103,6 +103,7 @@ EXTRACT_DDL: dict[str, str] = {
 EXTRACT_DOMAIN: dict[str, str] = {
     "person": "person",
     "address": "person",
+    "business_entity_address": "person",
     "employee": "human_resources",
     "product": "production",
     "product_list_price_history": "production",

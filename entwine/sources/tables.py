@@ -31,13 +31,17 @@ def table_path(root: str, namespace: str, name: str) -> str:
     return f"{root.rstrip('/')}/{namespace}/{name}"
 
 
+def create_namespace(spark: SparkSession, root: str, namespace: str) -> None:
+    """Create ``namespace`` if missing; it lives beside its tables, not in the session's default warehouse folder."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{root.rstrip('/')}/{namespace}'")
+
+
 def write_table(df: DataFrame, root: str, namespace: str, name: str) -> str:
     """Write ``df`` as a new version of ``namespace.name`` under ``root`` and point the table at it."""
     spark = df.sparkSession
     path = f"{table_path(root, namespace, name)}/{new_token()}"
     df.write.mode("errorifexists").parquet(path)
-    # The namespace lives beside its tables, not in the session's default warehouse folder.
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{root.rstrip('/')}/{namespace}'")
+    create_namespace(spark, root, namespace)
     # Dropping an external table keeps its files; re-creating it picks up the new schema.
     spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{name}`")
     spark.sql(f"CREATE TABLE `{namespace}`.`{name}` USING parquet LOCATION '{path}'")

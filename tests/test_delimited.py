@@ -59,3 +59,14 @@ def test_line_ends_inside_text_stay_as_they_are(spark, tmp_path):
     delimited.write_delimited(df, str(tmp_path / "out"))
     back = delimited.load_delimited(spark, str(tmp_path / "out"), df.schema)
     assert sorted(map(tuple, back.collect())) == [(1, "a\rb"), (2, "a\r\nb"), (3, "a\nb")]
+
+
+def test_fields_with_special_characters_are_quoted(spark, tmp_path):
+    # Made-up texts; the last column of the second row is NULL.
+    df = spark.createDataFrame([(1, "a\\b", 'say "é"'), (2, "", None)], "id bigint, a string, b string").coalesce(1)
+    for encoding in ("UTF-8", "ISO-8859-1"):
+        path = tmp_path / encoding
+        delimited.write_delimited(df, str(path), encoding=encoding)
+        written = b"".join(p.read_bytes() for p in sorted(path.glob("part-*")))
+        assert written == '1\t"a\\b"\t"say ""é"""\n2\t""\t\n'.encode(encoding)
+        assert delimited.load_delimited(spark, str(path), df.schema, encoding=encoding).collect() == df.collect()
