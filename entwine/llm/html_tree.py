@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html as references
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 # Elements that start a new block of text.
@@ -36,6 +37,9 @@ FOREIGN_NAMES = frozenset("""
 """.split())
 HEADER_NAMES = frozenset("header topbar".split())
 
+# Blocks nested deeper hang side by side at this depth of the tree, as browsers do it; their text is kept.
+MAX_DEPTH = 250
+
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+>|[^>]*>)|<[!?/][^>]*>", re.S)
 _NAMED = re.compile(r"""(?:^|\s)(class|id|role|itemprop|hidden|aria-hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
@@ -86,8 +90,13 @@ def parse(source: str) -> tuple[Node, list[Block]]:
     blocks: list[Block] = []
     # Open elements: tag, node, in the article, foreign.
     stack: list[tuple[str, Node, bool, bool]] = [("", root, False, False)]
+    open_tags: Counter[str] = Counter()
     run: list[str] = []
 
+    def leave(depth: int) -> None:
+        open_tags.subtract(tag for tag, *_ in stack[depth:])
+        del stack[depth:]
+
     def flush() -> None:
         text = " ".join(references.unescape("".join(run)).split())
         run.clear()
@@ -96,9 +105,10 @@ def parse(source: str) -> tuple[Node, list[Block]]:
             node.children.append(Node("#", block=len(blocks)))
             blocks.append(Block(text, declared, foreign))
 
-    at, end = 0, len(source)
+    # No markup ends behind the last bracket, so a search for an end never runs on in vain.
+    at, end, last = 0, len(source), source.rfind(">") + 1
     while at < end:
-        found = _MARKUP.search(source, at)
+        found = _MARKUP.search(source, at, last)
         if found is None:
             run.append(source[at:])
             break
@@ -107,17 +117,18 @@ def parse(source: str) -> tuple[Node, list[Block]]:
         at = found.end()
         tag = found[2]
         if tag is None:
+            if source.startswith("<!--", found.start()) and not source.endswith("-->", found.start(), at):
+                break  # an open comment hides the rest
             continue
         tag = tag.lower()
         if found[1]:
-            if tag in BLOCK_TAGS or tag in FOREIGN_TAGS or any(tag == open_tag for open_tag, *_ in stack[1:]):
+            if tag in BLOCK_TAGS or tag in FOREIGN_TAGS or open_tags[tag] > 0:
                 flush()
-                depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
-                if depth:
-                    del stack[depth:]
+                if open_tags[tag] > 0:
+                    leave(next(i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag))
             continue
         if tag in RAW_TAGS:
-            close = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(source, at)
+            close = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(source, at, last)
             at = close.end() if close else end
             continue
         if tag == "br":
@@ -130,13 +141,14 @@ def parse(source: str) -> tuple[Node, list[Block]]:
         if tag in VOID_TAGS:
             continue
         if tag in BLOCK_TAGS and stack[-1][0] == "p" or stack[-1][0] in ENDS.get(tag, ()):
-            stack.pop()
+            leave(len(stack) - 1)
         if tag == "body" or tag == "tr" and stack[-1][0] == "tr":
             while len(stack) > 1 and stack[-1][0] in ("head", "tr"):
-                stack.pop()
-        _, parent, declared, outer = stack[-1]
+                leave(len(stack) - 1)
+        _, _, declared, outer = stack[-1]
         node = Node(tag)
-        parent.children.append(node)
+        stack[min(len(stack), MAX_DEPTH) - 1][1].children.append(node)
+        open_tags[tag] += 1
         # A header outside the article is the site's; one inside holds the article's title.
         stack.append((tag, node, declared or article, outer or foreign or header and not (declared or article)))
     flush()

@@ -30,6 +30,9 @@ BROADCAST_CHARS = 32 << 20
 
 # Pages share a layout when the upper levels of their trees, down to the parts of the body, hold the same elements.
 LAYOUT_LEVELS = 3
+# Longer lists of unequal children are aligned piece by piece, so that the work on a page stays in proportion to it.
+PIECE = 200
+
 # Stands for all pages of a host, whatever their layout.
 ANY_LAYOUT = 0
 
@@ -85,14 +88,13 @@ def align(a: Node, b: Node) -> list[tuple[int, int]]:
     """Pairs of text places (of ``a``, of ``b``) under a largest order-keeping match of the two trees.
 
     Nodes match when their labels agree and their parents match. Equal subtrees at either end of a list of
-    children are matched at once; only what lies between is compared in full.
+    children are matched at once; only what lies between is compared in full, ``PIECE`` children at a time.
     """
-    known: dict[tuple[int, int], tuple[int, list]] = {}
-    shapes: dict[int, str] = {}
+    shapes: dict[int, int] = {}
 
-    def shape(node: Node) -> str:
+    def shape(node: Node) -> int:
         if id(node) not in shapes:
-            shapes[id(node)] = f"{node.label}({' '.join(map(shape, node.children))})"
+            shapes[id(node)] = hash((node.label, *map(shape, node.children)))
         return shapes[id(node)]
 
     def match(x: Node, y: Node) -> tuple[int, list]:
@@ -101,9 +103,6 @@ def align(a: Node, b: Node) -> list[tuple[int, int]]:
             return 0, []
         if x.label == "#":
             return 1, [(x.block, y.block)]
-        key = id(x), id(y)
-        if key in known:
-            return known[key]
         xs, ys, size, places = x.children, y.children, 1, []
         start, end = 0, min(len(xs), len(ys))
         while start < end and shape(xs[start]) == shape(ys[start]):
@@ -117,22 +116,33 @@ def align(a: Node, b: Node) -> list[tuple[int, int]]:
             size += n
             places.append(found)
         xs, ys = xs[start:len(xs) - tail], ys[start:len(ys) - tail]
-        if xs and ys:
-            best = [[(0, None)] * (len(ys) + 1) for _ in range(len(xs) + 1)]
-            for i, p in enumerate(xs, 1):
-                for j, q in enumerate(ys, 1):
+        for piece in range(0, min(len(xs), len(ys)), PIECE):
+            n, found = match_lists(xs[piece:piece + PIECE], ys[piece:piece + PIECE])
+            size += n
+            places.append(found)
+        return size, places
+
+    def match_lists(xs: list[Node], ys: list[Node]) -> tuple[int, list]:
+        """The largest order-keeping match of two lists of nodes."""
+        best = [[(0, None)] * (len(ys) + 1) for _ in range(len(xs) + 1)]
+        for i, p in enumerate(xs, 1):
+            above, row = best[i - 1], best[i]
+            for j, q in enumerate(ys, 1):
+                if above[j][0] >= row[j - 1][0]:
+                    row[j] = above[j][0], (i - 1, j, None)
+                else:
+                    row[j] = row[j - 1][0], (i, j - 1, None)
+                if p.label == q.label:
                     n, found = match(p, q)
-                    both = best[i - 1][j - 1][0] + n
-                    best[i][j] = max((both if n else -1, (i - 1, j - 1, found)), (best[i - 1][j][0], (i - 1, j, None)),
-                                     (best[i][j - 1][0], (i, j - 1, None)), key=lambda c: c[0])
-            size += best[-1][-1][0]
-            i, j = len(xs), len(ys)
-            while i and j:
-                i, j, found = best[i][j][1]
-                if found:
-                    places.append(found)
-        known[key] = size, places
-        return known[key]
+                    if above[j - 1][0] + n >= row[j][0]:
+                        row[j] = above[j - 1][0] + n, (i - 1, j - 1, found)
+        places = []
+        i, j = len(xs), len(ys)
+        while i and j:
+            i, j, found = best[i][j][1]
+            if found:
+                places.append(found)
+        return best[-1][-1][0], places
 
     pairs: list[tuple[int, int]] = []
     open_lists = [match(a, b)[1]]
