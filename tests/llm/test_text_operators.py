@@ -99,6 +99,16 @@ def test_components_of_a_long_path(spark):
     assert found == {**{i: 0 for i in range(41)}, 100: 100, 101: 100}
 
 
+def test_components_of_a_long_path_in_any_order_keep_size_estimates_small(spark):
+    node = lambda i: i * 7919 % 1009
+    edges = spark.createDataFrame([(node(i), node(i + 1)) for i in range(1, 1000)], "src long, dst long")
+    found = components.connected_components(edges)
+    smallest = min(map(node, range(1, 1001)))
+    assert {(r.node, r.component) for r in found.collect()} == {(node(i), smallest) for i in range(1, 1001)}
+    # What the planner believes about the result must not multiply with every round.
+    assert int(found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) < 10 ** 6
+
+
 def test_repeated_lines_are_removed_after_their_first_place(spark):
     words = [f"w{i}" for i in range(60)]
     near = words[:59] + ["other"]
