@@ -122,7 +122,7 @@ feeds = st.lists(
 def test_track_equals_plain_windows(spark, rows):
     df = spark.createDataFrame([(k, None if ts is None else t(ts / 3), rev, v, n) for k, ts, rev, v, n in rows],
                                "key long, ts timestamp_ntz, rev int, value string, note string")
-    tracked = history.track(df, "key", "ts", ["value"], ["note"], winner="rev")
+    tracked = history.track(df, "key", "ts", ["value"], ["note"], winner="rev", long_history=8)
     plain = history.versions(history.observe(df, "key", "ts", "rev"), "key", "ts", ["value"], ["note"])
     assert Counter(map(tuple, tracked.collect())) == Counter(map(tuple, plain.select(tracked.columns).collect()))
 
@@ -130,7 +130,7 @@ def test_track_equals_plain_windows(spark, rows):
 def test_one_key_with_most_rows(spark):
     rows = [(1, t(i / 10), "AB"[(i // 37) % 2]) for i in range(3000)] + [(2, t(1), "A"), (3, t(2), "B")]
     df = spark.createDataFrame(rows, "key long, ts timestamp_ntz, value string")
-    tracked = history.track(df, "key", "ts", ["value"])
+    tracked = history.track(df, "key", "ts", ["value"], long_history=100)
     plain = history.versions(history.observe(df, "key", "ts"), "key", "ts", ["value"])
     assert sorted(map(tuple, tracked.collect())) == sorted(map(tuple, plain.collect()))
 
@@ -138,8 +138,9 @@ def test_one_key_with_most_rows(spark):
 def test_missing_time_sorts_first_and_closes_at_the_next_change(spark):
     df = spark.createDataFrame([(1, None, "A"), (1, t(1), "A"), (1, t(2), "B")],
                                "key long, ts timestamp_ntz, value string")
-    assert Counter(map(tuple, history.track(df, "key", "ts", ["value"]).collect())) == Counter(
-        [(1, None, t(2), "A"), (1, t(2), None, "B")])
+    for longest in (0, history.LONG_HISTORY):
+        assert Counter(map(tuple, history.track(df, "key", "ts", ["value"], long_history=longest).collect())) == Counter(
+            [(1, None, t(2), "A"), (1, t(2), None, "B")])
 
 
 def test_carry_forward_matches_running_last(spark):
@@ -203,3 +204,22 @@ def test_lookup_as_of_one_key_with_very_many_rows_and_versions(spark):
         "1L k", moment.format(10, 0) + " valid_from", moment.format(10, 40) + " valid_to", "id v")
     out = history.lookup_as_of(rows, "k", "at", versions, "k", [("v", "v")])
     assert out.where("v = id").count() == 100_000
+
+
+def test_long_and_short_histories_give_the_same_versions(spark):
+    rows = [(k, t % 90_000 * 40, t // 3 % 4, t % 5, t % 2) for k, n in ((1, 40), (2, 3), (None, 12), (3, 1)) for t in range(n)]
+    df = spark.createDataFrame(rows + rows[:9] + [(1, None, 7, 7, 7)], "k long, h int, a int, b int, rev int").selectExpr(
+        "k", "TIMESTAMP_NTZ'2024-01-01 00:00:00' + make_dt_interval(0, h div 8) AS ts", "a", "b", "rev")
+    found = [history.track(df, "k", "ts", ["a"], ["b"], "rev", long_history=n) for n in (0, 5, 1000)]
+    first, *others = [sorted(map(tuple, d.collect()), key=str) for d in found]
+    assert len(first) > 20 and all(o == first for o in others)
+
+
+def test_short_histories_are_shuffled_once(spark):
+    df = spark.range(1000).selectExpr("id % 300 AS k", "TIMESTAMP_NTZ'2024-01-01 00:00:00' + make_dt_interval(id) AS ts",
+                                      "id % 7 AS a", "id % 5 AS b")
+    found = history.track(df, "k", "ts", ["a"], ["b"])
+    found.collect()
+    final = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    # With no long history found, what is left of the plan moves the rows by key and no more.
+    assert final.count("Exchange hashpartitioning") == 1, final
