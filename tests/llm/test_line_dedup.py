@@ -1,6 +1,8 @@
 """Line removal compared with all pairs of lines, on texts made up for the test."""
 
 import random
+import time
+from pathlib import Path
 
 import pytest
 
@@ -49,3 +51,18 @@ def test_many_lines_that_share_most_words_are_not_paired(spark):
     head, tail = " ".join(f"a{n}" for n in range(20)), " ".join(f"b{n}" for n in range(20))
     table = spark.range(20_000).selectExpr("id doc_id", f"concat('{head} own', id, ' {tail}') text")
     assert line_dedup.remove_repeated_lines(table).where("removed_lines > 0").isEmpty()
+
+
+def test_a_saved_table_leaves_no_shuffle_files(spark):
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    files = lambda: {file for folder in folders for file in Path(folder).rglob("shuffle_*.data")}
+    setting, before = spark.conf.get(line_dedup.SHUFFLE_CLEANUP), files()
+    saved = line_dedup._saved(spark.range(2_000).repartition(4, "id"))
+    # Executors remove their files a moment after the query ends.
+    for _ in range(100):
+        if not files() - before:
+            break
+        time.sleep(0.1)
+    assert not files() - before
+    assert saved.count() == 2_000
+    assert spark.conf.get(line_dedup.SHUFFLE_CLEANUP) == setting
