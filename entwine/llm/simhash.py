@@ -87,7 +87,9 @@ def anchored(fingerprints: DataFrame) -> DataFrame:
 def links(fingerprints: DataFrame) -> DataFrame:
     """Pairs ``(src, dst)`` of distinct fingerprints, in column ``fp``, that differ in 1 or 2 bits; src < dst."""
     copies = anchored(fingerprints)
-    a, b = copies.alias("a"), copies.alias("b")
+    # Spark judges the copies by the size of the fingerprints they are made from, and would send them all to the driver to
+    # broadcast them.
+    a, b = copies.alias("a"), copies.hint("merge").alias("b")
     near = F.bit_count(F.col("a.fp").bitwiseXOR(F.col("b.fp"))) <= MAX_BITS
     pairs = a.join(b, (F.col("a.anchor") == F.col("b.anchor")) & (F.col("a.fp") < F.col("b.fp")) & near)
     return pairs.select(F.col("a.fp").alias("src"), F.col("b.fp").alias("dst")).distinct()

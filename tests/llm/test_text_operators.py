@@ -77,6 +77,12 @@ def test_fingerprint_links_equal_brute_force(spark):
     assert got == {(a, b) for a in prints for b in prints if a < b and ((a ^ b) & mask).bit_count() <= 2}
 
 
+def test_copies_of_fingerprints_are_not_broadcast(spark):
+    found = simhash.links(spark.range(2000).select(F.xxhash64("id").alias("fp")))
+    found.collect()
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_near_duplicates_group_equal_and_wordless_texts(spark, docs):
     rows = simhash.near_duplicates(docs).collect()
     groups = {r.doc_id: r.component_id for r in rows}
