@@ -66,3 +66,16 @@ def test_a_saved_table_leaves_no_shuffle_files(spark):
     assert not files() - before
     assert saved.count() == 2_000
     assert spark.conf.get(line_dedup.SHUFFLE_CLEANUP) == setting
+
+
+def test_sets_stay_in_place_when_they_are_ranked(spark, monkeypatch):
+    plans, by_rarity = [], line_dedup._by_rarity
+
+    def watched(sets):
+        plans.append(sets._jdf.queryExecution().executedPlan().toString())
+        return by_rarity(sets)
+
+    monkeypatch.setattr(line_dedup, "_by_rarity", watched)
+    docs = [(n, f"one two three four five six seven {n}") for n in range(30)]
+    line_dedup.remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert plans and "hashpartitioning" not in plans[0]
