@@ -223,3 +223,13 @@ def test_short_histories_are_shuffled_once(spark):
     final = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     # With no long history found, what is left of the plan moves the rows by key and no more.
     assert final.count("Exchange hashpartitioning") == 1, final
+
+
+def test_keys_are_not_counted_singly_where_no_history_is_long(spark):
+    written = lambda keys, longest: (found := history._long_keys(keys, longest), found.collect(), found._jdf.queryExecution()
+                                     .executedPlan().toString().split("== Initial Plan ==")[0])[1:]
+    keys = spark.range(3000).selectExpr("IF(id < 500, NULL, IF(id < 900, -1, id)) AS __k")
+    rows, plan = written(keys, 1000)
+    assert rows == [] and "hashpartitioning(__k" not in plan, plan
+    assert [r[0] for r in written(keys, 400)[0]] == [None]
+    assert {r[0] for r in written(keys, 399)[0]} == {None, -1}
